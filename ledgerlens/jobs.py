@@ -466,3 +466,31 @@ def restated_state_totals(spark: SparkSession, root: str) -> DataFrame:
     return quality.restated_state_totals(
         read_table(spark, root, AGG_FILES), tree_prefix("aggregated", TRANSACTION, COUNTRY)
     )
+
+
+# Statistics.
+
+
+def trend_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of quarterly growth per trend label."""
+    return reports.trend_box_stats(transaction_dynamics(spark, root))
+
+
+def approx_growth_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of quarterly growth per trend label."""
+    return reports.approx_growth_quantiles(transaction_dynamics(spark, root))
+
+
+def amount_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Straight-line trend and next-quarter forecast per state and category."""
+    return reports.amount_trend_forecast(transaction_dynamics(spark, root))
+
+
+def state_growth_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Market segments of states by mean growth and size."""
+    return reports.state_growth_segments(spark, market_expansion(spark, root))
+
+
+def approx_distinct_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct district names per state over all quarters."""
+    return reports.approx_distinct_districts(map_trans_table(spark, root))

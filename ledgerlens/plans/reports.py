@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import format_count, format_crore, title_case
-from ledgerlens.functions.metrics import classify_trend, growth_percent, percent_of, round_rate
+from ledgerlens.functions.metrics import classify_trend, growth_percent, percent_of, period_index, round_rate
 from ledgerlens.operators.relational import (
     filter_category,
     filter_known,
@@ -26,6 +26,7 @@ from ledgerlens.operators.relational import (
     union_levels,
     unpivot_metrics,
 )
+from ledgerlens.operators.stats import approx_quantiles, box_stats, kmeans_segments, linear_trend
 from ledgerlens.operators.series import (
     hierarchy_totals,
     previous_period,
@@ -452,3 +453,51 @@ def brand_stacked_engagement(engagement: DataFrame) -> DataFrame:
     return stack_series(sums, "quarter", ["brand", "year"], "engagement_sum").select(
         "quarter", "brand", "year", "engagement_sum", "stacked_top"
     )
+
+
+def trend_box_stats(dynamics: DataFrame) -> DataFrame:
+    """Box-plot statistics of quarterly growth per trend label (exact quartiles)."""
+    return box_stats(dynamics.where(F.col("growth_percentage").isNotNull()), "trend_status", "growth_percentage")
+
+
+def approx_growth_quantiles(dynamics: DataFrame) -> DataFrame:
+    """Approximate quartiles of quarterly growth per trend label from a mergeable sketch."""
+    return approx_quantiles(
+        dynamics.where(F.col("growth_percentage").isNotNull()),
+        "trend_status",
+        "growth_percentage",
+        {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+    )
+
+
+def amount_trend_forecast(dynamics: DataFrame) -> DataFrame:
+    """Least-squares trend of each state and category's quarterly amounts, forecast one quarter ahead."""
+    series = dynamics.where(F.col("total_amount").isNotNull()).withColumn(
+        "t", period_index(F.col("year"), F.col("quarter"))
+    )
+    fit = linear_trend(series, ["state", "transaction_type"], "t", "total_amount")
+    return fit.select(
+        "state",
+        "transaction_type",
+        "points",
+        "slope",
+        F.floor(F.col("_next") / 4).cast("int").alias("next_year"),
+        (F.col("_next") % 4 + 1).cast("int").alias("next_quarter"),
+        F.col("forecast").alias("forecast_amount"),
+    )
+
+
+def state_growth_segments(spark, expansion: DataFrame, k: int = 4) -> DataFrame:
+    """Four market segments of states by mean growth and (log) size, by k-means until stable."""
+    usable = expansion.where(
+        F.col("avg_growth_rate").isNotNull() & (F.col("total_transaction_amount") > 0)
+    ).select("state", F.col("avg_growth_rate").alias("g"), F.log10("total_transaction_amount").alias("s"))
+    return kmeans_segments(spark, usable, "state", ["g", "s"], ["s", "state"], k=k)
+
+
+def approx_distinct_districts(map_trans: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct district names per state (HyperLogLog++), with exact quarter counts."""
+    return map_trans.groupBy("state").agg(
+        F.approx_count_distinct("transaction_type", relative_error).cast("double").alias("distinct_districts_estimate"),
+        F.count_distinct("year", "quarter").alias("quarters"),
+    )

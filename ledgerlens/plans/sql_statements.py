@@ -453,6 +453,26 @@ SCAN_TOLERANT = (
     f"{_state_docs('map_files', _prefix('map', 'user'))})"
 )
 
+TREND_BOX_STATS = (
+    "WITH v AS (SELECT trend_status, growth_percentage AS g FROM ("
+    f"{TRANSACTION_DYNAMICS}) WHERE growth_percentage IS NOT NULL), "
+    "q AS (SELECT trend_status, count(*) AS n, quantile_cont(g, 0.25) AS q1, quantile_cont(g, 0.5) AS median, "
+    "quantile_cont(g, 0.75) AS q3 FROM v GROUP BY trend_status) "
+    "SELECT q.trend_status, n, q1, median, q3, min(g) FILTER (WHERE g >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, "
+    "max(g) FILTER (WHERE g <= q3 + 1.5 * (q3 - q1)) AS upper_whisker, "
+    "count(*) FILTER (WHERE g < q1 - 1.5 * (q3 - q1) OR g > q3 + 1.5 * (q3 - q1)) AS outliers "
+    "FROM q JOIN v USING (trend_status) GROUP BY q.trend_status, n, q1, median, q3"
+)
+
+AMOUNT_TREND_FORECAST = (
+    "SELECT state, transaction_type, points, slope, CAST(floor(nxt / 4) AS INTEGER) AS next_year, "
+    "CAST(nxt % 4 + 1 AS INTEGER) AS next_quarter, intercept + slope * nxt AS forecast_amount FROM ("
+    "SELECT state, transaction_type, count(*) AS points, regr_slope(total_amount, t) AS slope, "
+    "regr_intercept(total_amount, t) AS intercept, max(t) + 1 AS nxt FROM ("
+    f"SELECT *, year * 4 + quarter - 1 AS t FROM ({TRANSACTION_DYNAMICS}) WHERE total_amount IS NOT NULL) "
+    "GROUP BY state, transaction_type HAVING count(*) >= 3)"
+)
+
 # Query name to statement. Only queries whose result SQL can state exactly are listed.
 STATEMENTS = {
     "extract_agg_trans": AGG_TRANS,
@@ -501,4 +521,6 @@ STATEMENTS = {
     "scan_state_tree": SCAN_STATE_TREE,
     "scan_national_tree": SCAN_NATIONAL_TREE,
     "scan_tolerant": SCAN_TOLERANT,
+    "trend_box_stats": TREND_BOX_STATS,
+    "amount_trend_forecast": AMOUNT_TREND_FORECAST,
 }
