@@ -16,7 +16,8 @@ from ledgerlens.operators import extract as ex
 from ledgerlens.operators import regions
 from ledgerlens.plans import quality, reports
 from ledgerlens.session import run_folder
-from ledgerlens.sources import scans
+from ledgerlens.sources import scans, sinks
+from ledgerlens.streaming import deliveries
 from ledgerlens.sources.landed import (
     AGG_FILES,
     BOUNDARY_FILES,
@@ -494,3 +495,136 @@ def state_growth_segments(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_districts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct district names per state over all quarters."""
     return reports.approx_distinct_districts(map_trans_table(spark, root))
+
+
+# Interchange files, catalog tables and SQL.
+
+
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine stored tables, built lazily from current document versions."""
+    return {
+        "agg_insur": agg_insur_table(spark, root),
+        "agg_trans": agg_trans_table(spark, root),
+        "agg_users": agg_users_table(spark, root),
+        "map_insur": map_insur_table(spark, root),
+        "map_trans": map_trans_table(spark, root),
+        "map_users": map_users_table(spark, root),
+        "top_insur": top_insur_table(spark, root),
+        "top_trans": top_trans_table(spark, root),
+        "top_users": top_users_table(spark, root),
+    }
+
+
+def export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export ``agg_trans`` as headed CSV (replacing earlier output) and read it back typed."""
+    out = f"{run_folder(spark, 'export_csv')}/agg_trans"
+    sinks.export_csv(agg_trans_table(spark, root), out)
+    return sinks.read_csv_typed(spark, out, sinks.TABLE_SCHEMAS["agg_trans"])
+
+
+def load_tables(spark: SparkSession, root: str, database: str = "payments") -> DataFrame:
+    """Export ``top_trans`` with its interchange header, load it as a catalog table and return it."""
+    folder = run_folder(spark, "load_tables")
+    table = top_trans_table(spark, root)
+    sinks.export_csv(sinks.interchange_header("top_trans", table), f"{folder}/csv/top_trans")
+    loaded = sinks.load_tables(
+        spark, f"{folder}/csv", database, f"{folder}/warehouse", {"top_trans": sinks.TABLE_SCHEMAS["top_trans"]}
+    )
+    return loaded["top_trans"]
+
+
+def run_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Caller SQL with bound values over the stored tables: the map view's state totals."""
+    text = (
+        "SELECT lower(state) AS state, sum(transaction_count) AS total_transactions, "
+        "sum(transaction_amount) AS total_amount FROM agg_trans "
+        "WHERE year = :year AND quarter = :quarter AND lower(transaction_type) = lower(:kind) "
+        "GROUP BY lower(state)"
+    )
+    return sinks.run_sql(
+        spark,
+        text,
+        {"agg_trans": agg_trans_table(spark, root)},
+        year=DASHBOARD_YEAR,
+        quarter=DASHBOARD_QUARTER,
+        kind=DASHBOARD_CATEGORY,
+    )
+
+
+def extract_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build, write and export all nine stored tables; publish them only when every one succeeded.
+
+    Tables are written to a staging folder of this run; a manifest naming
+    each table, its row count and location is written last, so readers of
+    the manifest see all nine new tables or none. Unreadable user files are
+    reported alongside.
+    """
+    folder = run_folder(spark, "extract_all_tables")
+    report_corrupt_files(spark, root, "aggregated")
+    report_corrupt_files(spark, root, "map")
+    counts = []
+    for name, df in stored_tables(spark, root).items():
+        location = f"{folder}/tables/{name}"
+        df.write.parquet(location)
+        written = spark.read.parquet(location)
+        sinks.export_csv(sinks.interchange_header(name, written), f"{folder}/csv/{name}")
+        counts.append((name, written.count(), location))
+    manifest = spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, location STRING")
+    manifest.coalesce(1).write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest").select("table_name", "row_count")
+
+
+# Streaming and incremental maintenance.
+
+
+def _landed_source(root: str, table: str) -> str:
+    """Pattern matching the table's Parquet file and any files appended beside it."""
+    return f"{root.rstrip('/')}/{table}.parquet*"
+
+
+def stream_state_period_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream state transaction deliveries and keep per-state quarterly totals current."""
+    folder = run_folder(spark, "stream_state_period_totals")
+    return deliveries.run_state_period_totals(
+        spark,
+        _landed_source(root, AGG_FILES),
+        tree_prefix("aggregated", TRANSACTION, COUNTRY),
+        folder,
+        base_path=root,
+    )
+
+
+def stream_extract_map_trans(spark: SparkSession, root: str) -> DataFrame:
+    """Stream district transaction deliveries and keep the extracted rows current per path."""
+    folder = run_folder(spark, "stream_extract_map_trans")
+    return deliveries.run_latest_rows(
+        spark,
+        _landed_source(root, MAP_FILES),
+        tree_prefix("map", TRANSACTION, COUNTRY),
+        folder,
+        base_path=root,
+    )
+
+
+def stream_bad_file_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream user-file deliveries of both trees and alert once per empty or invalid delivery."""
+    folder = run_folder(spark, "stream_bad_file_alerts")
+    sources = {
+        tree_prefix("aggregated", USER, COUNTRY): _landed_source(root, AGG_FILES),
+        tree_prefix("map", USER, COUNTRY): _landed_source(root, MAP_FILES),
+    }
+    return deliveries.run_bad_file_alerts(spark, sources, folder, base_path=root)
+
+
+def upsert_agg_trans_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Keep ``agg_trans`` current from newly landed files, one resumable run at a time."""
+    folder = run_folder(spark, "upsert_agg_trans")
+    return deliveries.run_latest_rows(
+        spark,
+        _landed_source(root, AGG_FILES),
+        tree_prefix("aggregated", TRANSACTION, COUNTRY),
+        folder,
+        list_key="transactionData",
+        metric_key="paymentInstruments",
+        base_path=root,
+    )

@@ -473,6 +473,26 @@ AMOUNT_TREND_FORECAST = (
     "GROUP BY state, transaction_type HAVING count(*) >= 3)"
 )
 
+STREAM_STATE_PERIOD_TOTALS = _with(
+    "SELECT state, year, quarter, CAST(sum(transaction_count) AS BIGINT) AS transactions, "
+    "sum(transaction_amount) AS amount FROM agg_trans GROUP BY state, year, quarter",
+    agg_trans=AGG_TRANS,
+)
+
+STREAM_BAD_FILE_ALERTS = (
+    "SELECT DISTINCT path, modified_at, CASE WHEN length(content) = 0 THEN 'empty' "
+    r"WHEN regexp_full_match(content, '\s+') THEN 'blank' ELSE 'invalid_json' END AS reason FROM ("
+    + " UNION ALL ".join(
+        f"SELECT path, modified_at, content FROM {table} WHERE regexp_full_match(path, "
+        + "'" + prefix + r"/state/[^/]+/[0-9]{4}/[0-9]+\.json')"
+        for table, prefix in (
+            ("agg_files", _prefix("aggregated", "user")),
+            ("map_files", _prefix("map", "user")),
+        )
+    )
+    + ") WHERE NOT coalesce(json_valid(content), false)"
+)
+
 # Query name to statement. Only queries whose result SQL can state exactly are listed.
 STATEMENTS = {
     "extract_agg_trans": AGG_TRANS,
@@ -522,5 +542,12 @@ STATEMENTS = {
     "scan_national_tree": SCAN_NATIONAL_TREE,
     "scan_tolerant": SCAN_TOLERANT,
     "trend_box_stats": TREND_BOX_STATS,
+    "stream_state_period_totals": STREAM_STATE_PERIOD_TOTALS,
+    "stream_extract_map_trans": MAP_TRANS,
+    "stream_bad_file_alerts": STREAM_BAD_FILE_ALERTS,
+    "upsert_agg_trans_incremental": AGG_TRANS,
+    "export_csv": AGG_TRANS,
+    "load_tables": TOP_TRANS,
+    "run_sql": STATE_TOTALS,
     "amount_trend_forecast": AMOUNT_TREND_FORECAST,
 }
