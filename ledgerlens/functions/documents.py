@@ -92,3 +92,14 @@ def fail_unless_valid(problem: Column, label: Column) -> Column:
     return F.when(problem.isNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("rejected document "), label, F.lit(": "), problem)).cast("boolean")
     )
+
+
+def checked(value: Column, problem: Column, label: Column) -> Column:
+    """``value`` when ``problem`` is NULL; otherwise the job fails naming ``label``.
+
+    Used inside the projection that also defines the parsed document, so the
+    document is parsed once and the check cannot be pruned away while any
+    row derived from the document is needed.
+    """
+    failure = F.raise_error(F.concat(F.lit("rejected document "), label, F.lit(": "), problem))
+    return F.when(problem.isNull(), value).otherwise(failure)

@@ -21,7 +21,7 @@ from ledgerlens.functions.documents import (
     as_object_map,
     as_type,
     content_problem,
-    fail_unless_valid,
+    checked,
     field_or_default,
     is_null_or_absent,
     node,
@@ -94,10 +94,9 @@ def _strict_first_metric(
     """
     name_col, count_col, amount_col = names
     parsed = with_document(docs)
-    checked = parsed.where(
-        fail_unless_valid(rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key)), F.col("path"))
-    )
-    entries = checked.select(
+    problem = rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key))
+    valid = parsed.select(*key_cols, checked(F.col("doc"), problem, F.col("path")).alias("doc"))
+    entries = valid.select(
         *key_cols, F.explode(as_array(node(F.col("doc"), f"$.data.{list_key}"))).alias("e")
     )
     first = node(F.col("e"), f"$.{metric_key}[0]")
@@ -256,10 +255,12 @@ def extract_device_totals(docs: DataFrame) -> DataFrame:
     """
     parsed = with_document(docs)
     doc = F.col("doc")
-    checked = parsed.where(fail_unless_valid(device_totals_problem(doc, F.col("content")), F.col("path")))
+    valid = parsed.select(
+        *_STATE_KEYS, checked(doc, device_totals_problem(doc, F.col("content")), F.col("path")).alias("doc")
+    )
     users = as_type(node(doc, "$.data.aggregated.registeredUsers"), "bigint")
     opens = as_type(node(doc, "$.data.aggregated.appOpens"), "bigint")
-    exploded = checked.select(
+    exploded = valid.select(
         *_STATE_KEYS,
         users.alias("total_registered_users"),
         opens.alias("total_app_opens"),
@@ -353,9 +354,11 @@ def _top_entries(docs: DataFrame, key_cols: list[str]) -> DataFrame:
 
 def _extract_top_metric(docs: DataFrame, count_col: str, amount_col: str) -> DataFrame:
     parsed = with_document(docs)
-    checked = parsed.where(fail_unless_valid(top_list_problem(F.col("doc")), F.col("path")))
+    valid = parsed.select(
+        "year", "quarter", checked(F.col("doc"), top_list_problem(F.col("doc")), F.col("path")).alias("doc")
+    )
     e = F.col("e")
-    return _top_entries(checked, ["year", "quarter"]).select(
+    return _top_entries(valid, ["year", "quarter"]).select(
         as_type(node(e, "$.entityName"), "string").alias("location"),
         "year",
         "quarter",
@@ -384,9 +387,10 @@ def extract_top_users(docs: DataFrame, keep_keys: bool = False) -> DataFrame:
     keeps them.
     """
     parsed = with_document(docs)
-    checked = parsed.where(fail_unless_valid(content_problem(F.col("content"), F.col("doc")), F.col("path")))
+    problem = content_problem(F.col("content"), F.col("doc"))
+    valid = parsed.select(*_STATE_KEYS, checked(F.col("doc"), problem, F.col("path")).alias("doc"))
     e = F.col("e")
-    rows = _top_entries(checked, _STATE_KEYS)
+    rows = _top_entries(valid, _STATE_KEYS)
     location = field_or_default(node(e, "$.name"), "string", "Unknown").alias("location")
     users = field_or_default(node(e, "$.registeredUsers"), "bigint", 0).alias("registered_users")
     if keep_keys:

@@ -11,7 +11,7 @@ from ledgerlens.functions.documents import (
     as_array,
     as_type,
     content_problem,
-    fail_unless_valid,
+    checked,
     node,
     parse_document,
 )
@@ -169,10 +169,9 @@ def restated_state_totals(files: DataFrame, prefix: str) -> DataFrame:
     Every version must pass the strict transaction-document checks.
     """
     docs = with_document(state_tree_files(files, prefix))
-    checked = docs.where(
-        fail_unless_valid(
-            rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments")), F.col("path")
-        )
+    problem = rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments"))
+    valid = docs.select(
+        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
     )
     items = as_array(node(F.col("doc"), "$.data.transactionData"))
     amounts = F.filter(
@@ -180,7 +179,7 @@ def restated_state_totals(files: DataFrame, prefix: str) -> DataFrame:
         lambda a: a.isNotNull(),
     )
     total = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a))
-    per_version = checked.select("path", "state", "year", "quarter", "modified_at", total.alias("amount")).distinct()
+    per_version = valid.select("path", "state", "year", "quarter", "modified_at", total.alias("amount")).distinct()
     per_path = per_version.groupBy("path", "state", "year", "quarter").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min_by("amount", "modified_at").alias("first_amount"),

@@ -15,6 +15,7 @@ from ledgerlens.functions.documents import (
     as_array,
     as_type,
     content_problem,
+    checked,
     fail_unless_valid,
     node,
     parse_document,
@@ -23,6 +24,11 @@ from ledgerlens.sources.landed import current_versions, national_files, state_tr
 
 
 def _validated(docs: DataFrame) -> DataFrame:
+    """Keep every document, failing the job on an unreadable one.
+
+    A filter, not a projection, so the check runs even when the caller reads
+    none of the document text; the text itself is passed on unparsed.
+    """
     problem = content_problem(F.col("content"), parse_document(F.col("content")))
     return docs.where(fail_unless_valid(problem, F.col("path")))
 
@@ -81,9 +87,10 @@ def scan_region_features(boundary_files: DataFrame) -> DataFrame:
     or null). Geometry is never materialised. An unreadable file fails the job.
     """
     files = current_versions(boundary_files.where(F.col("path").endswith(".geojson")))
-    parsed = files.withColumn("_doc", parse_document(F.col("content")))
-    checked = parsed.where(
-        fail_unless_valid(content_problem(F.col("content"), F.col("_doc")), F.col("path"))
+    parsed = files.select("path", "content", parse_document(F.col("content")).alias("_doc"))
+    problem = content_problem(F.col("content"), F.col("_doc"))
+    valid = parsed.select("path", checked(F.col("_doc"), problem, F.col("path")).alias("_doc"))
+    names = F.transform(
+        as_array(node(F.col("_doc"), "$.features")), lambda f: as_type(node(f, "$.properties.NAME_1"), "string")
     )
-    names = F.transform(as_array(node(F.col("_doc"), "$.features")), lambda f: as_type(node(f, "$.properties.NAME_1"), "string"))
-    return checked.select("path", F.posexplode(names).alias("feature_index", "display_name"))
+    return valid.select("path", F.posexplode(names).alias("feature_index", "display_name"))

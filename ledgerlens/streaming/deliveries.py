@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.functions.documents import as_array, as_type, content_problem, fail_unless_valid, node, parse_document
+from ledgerlens.functions.documents import as_array, as_type, checked, content_problem, node, parse_document
 from ledgerlens.operators.extract import first_metric_rule, rule_reason, with_document
 from ledgerlens.sources.landed import state_tree_files
 
@@ -80,10 +80,9 @@ def transaction_contributions(deliveries: DataFrame, prefix: str) -> DataFrame:
     Strict: a malformed document fails the query, as the batch extraction does.
     """
     docs = with_document(state_tree_files(deliveries, prefix))
-    checked = docs.where(
-        fail_unless_valid(
-            rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments")), F.col("path")
-        )
+    problem = rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments"))
+    valid = docs.select(
+        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
     )
     items = as_array(node(F.col("doc"), "$.data.transactionData"))
     counts = F.filter(
@@ -93,7 +92,7 @@ def transaction_contributions(deliveries: DataFrame, prefix: str) -> DataFrame:
         F.transform(items, lambda e: as_type(node(e, "$.paymentInstruments[0].amount"), "double")),
         lambda v: v.isNotNull(),
     )
-    return checked.select(
+    return valid.select(
         "path",
         "modified_at",
         "state",
@@ -200,8 +199,9 @@ def run_latest_rows(
     """
     deliveries = state_tree_files(delivery_stream(spark, source, max_files_per_trigger, base_path), prefix)
     docs = with_document(deliveries)
-    checked = docs.where(
-        fail_unless_valid(rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key)), F.col("path"))
+    problem = rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key))
+    valid = docs.select(
+        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
     )
 
     def first(e):
@@ -215,7 +215,7 @@ def run_latest_rows(
             as_type(node(first(e), "$.amount"), "double").alias("transaction_amount"),
         ),
     )
-    payload = checked.select("path", "modified_at", "state", "year", "quarter", F.to_json(rows).alias("rows"))
+    payload = valid.select("path", "modified_at", "state", "year", "quarter", F.to_json(rows).alias("rows"))
     newer = payload.groupBy("path").applyInPandasWithState(
         _newest_delivery,
         outputStructType="path STRING, modified_at TIMESTAMP, state STRING, year INT, quarter INT, rows STRING",
