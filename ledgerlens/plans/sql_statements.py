@@ -493,6 +493,67 @@ STREAM_BAD_FILE_ALERTS = (
     + ") WHERE NOT coalesce(json_valid(content), false)"
 )
 
+
+BRAND_LEADERS_BY_STATE = _with(
+    "SELECT state, year, quarter, brand AS leader, u AS leader_users, "
+    "CAST(u AS DOUBLE) / NULLIF(CAST(tot AS DOUBLE), 0) * 100 AS leader_share, nb AS brands FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY state, year, quarter ORDER BY u DESC NULLS LAST, brand) AS rn, "
+    "sum(u) OVER (PARTITION BY state, year, quarter) AS tot, count(*) OVER (PARTITION BY state, year, quarter) AS nb "
+    "FROM (SELECT state, year, quarter, brand, CAST(sum(registered_users) AS BIGINT) AS u FROM agg_users "
+    "WHERE brand IS NOT NULL AND lower(brand) <> 'unknown' GROUP BY ALL)) WHERE rn = 1",
+    agg_users=AGG_USERS,
+)
+
+TOP_USER_LOCATIONS = _with(
+    "SELECT state, category, year, quarter, location AS leader, registered_users AS leader_users, entries FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY state, category, year, quarter ORDER BY registered_users DESC "
+    "NULLS LAST, location ASC NULLS LAST) AS rn, count(*) OVER (PARTITION BY state, category, year, quarter) "
+    "AS entries FROM top_users) WHERE rn = 1",
+    top_users=TOP_USERS_KEYED,
+)
+
+USER_SOURCE_CONSISTENCY = _with(
+    "SELECT coalesce(d.state, s.state) AS state, coalesce(d.year, s.year) AS year, "
+    "coalesce(d.quarter, s.quarter) AS quarter, district_users, state_users, "
+    "district_users - state_users AS difference FROM (SELECT state, year, quarter, "
+    "CAST(sum(registered_users) AS BIGINT) AS district_users FROM map_users GROUP BY ALL) d FULL JOIN ("
+    "SELECT state, year, quarter, registered_users AS state_users FROM growth) s "
+    "ON d.state = s.state AND d.year = s.year AND d.quarter = s.quarter",
+    map_users=MAP_USERS,
+    growth=USER_GROWTH_BY_STATE,
+)
+
+_ENGAGEMENT = _engagement(False)
+
+BRAND_HIERARCHY_TOTALS = (
+    "SELECT 'brand' AS level, brand, NULL AS state, CAST(sum(total_app_opens) AS BIGINT) AS app_opens_total, "
+    f"sum(engagement_rate) AS engagement_total FROM ({_ENGAGEMENT}) GROUP BY brand UNION ALL "
+    "SELECT 'state', brand, state, CAST(sum(total_app_opens) AS BIGINT), sum(engagement_rate) "
+    f"FROM ({_ENGAGEMENT}) GROUP BY brand, state"
+)
+
+BRAND_STACKED_ENGAGEMENT = (
+    "SELECT quarter, brand, year, engagement_sum, sum(engagement_sum) OVER (PARTITION BY quarter "
+    "ORDER BY brand, year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stacked_top FROM ("
+    "SELECT quarter, brand, year, coalesce(sum(engagement_rate), 0.0) AS engagement_sum "
+    f"FROM ({_ENGAGEMENT}) GROUP BY quarter, brand, year)"
+)
+
+RESTATED_STATE_TOTALS = (
+    "WITH v AS (SELECT DISTINCT path, modified_at, content FROM agg_files WHERE regexp_full_match(path, '"
+    + _prefix("aggregated", "transaction")
+    + r"/state/[^/]+/[0-9]{4}/[0-9]+\.json')), "
+    "a AS (SELECT path, modified_at, (SELECT sum(CAST(json_extract_string(e, '$.paymentInstruments[0].amount') "
+    "AS DOUBLE)) FROM (SELECT unnest(CAST(json_extract(content, '$.data.transactionData') AS JSON[])) AS e)) "
+    "AS amount FROM v), "
+    "p AS (SELECT path, count(*) AS versions, arg_min(amount, modified_at) AS first_amount, "
+    "arg_max(amount, modified_at) AS current_amount FROM a GROUP BY path HAVING count(*) >= 2) "
+    r"SELECT regexp_extract(path, '/state/([^/]+)/[0-9]{4}/[0-9]+\.json$', 1) AS state, "
+    r"CAST(regexp_extract(path, '/([0-9]{4})/[0-9]+\.json$', 1) AS INTEGER) AS year, "
+    r"CAST(regexp_extract(path, '/([0-9]+)\.json$', 1) AS INTEGER) AS quarter, versions, first_amount, "
+    "current_amount, (current_amount - first_amount) / NULLIF(first_amount, 0) * 100 AS change_percentage FROM p"
+)
+
 # Query name to statement. Only queries whose result SQL can state exactly are listed.
 STATEMENTS = {
     "extract_agg_trans": AGG_TRANS,
@@ -542,6 +603,12 @@ STATEMENTS = {
     "scan_national_tree": SCAN_NATIONAL_TREE,
     "scan_tolerant": SCAN_TOLERANT,
     "trend_box_stats": TREND_BOX_STATS,
+    "brand_leaders_by_state": BRAND_LEADERS_BY_STATE,
+    "top_user_locations": TOP_USER_LOCATIONS,
+    "user_source_consistency": USER_SOURCE_CONSISTENCY,
+    "brand_hierarchy_totals": BRAND_HIERARCHY_TOTALS,
+    "brand_stacked_engagement": BRAND_STACKED_ENGAGEMENT,
+    "restated_state_totals": RESTATED_STATE_TOTALS,
     "stream_state_period_totals": STREAM_STATE_PERIOD_TOTALS,
     "stream_extract_map_trans": MAP_TRANS,
     "stream_bad_file_alerts": STREAM_BAD_FILE_ALERTS,
