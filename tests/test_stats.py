@@ -36,7 +36,7 @@ def test_approx_quantiles_rank_error(spark):
     assert abs(rank - 0.5 * len(vals)) <= 0.01 * len(vals) + 1
 
 
-def _kmeans_reference(points, k, rounds=100):
+def _kmeans_brute_force(points, k, rounds=100):
     names = [p[0] for p in points]
     x = np.array([[p[1], p[2]] for p in points], dtype=float)
     z = np.zeros_like(x)
@@ -60,12 +60,12 @@ def _kmeans_reference(points, k, rounds=100):
     return {names[i]: (int(assign[i]), d[i]) for i in range(n)}
 
 
-def test_kmeans_matches_reference(spark):
+def test_kmeans_matches_brute_force(spark):
     rnd = random.Random(2)
     pts = [(f"s{i:03d}", rnd.gauss(i % 3 * 4, 1), rnd.gauss(i % 4, 0.5)) for i in range(60)]
     df = spark.createDataFrame(pts, "state STRING, g DOUBLE, s DOUBLE")
     got = {r.state: (r.segment, r.distance) for r in stats.kmeans_segments(spark, df, "state", ["g", "s"], ["s", "state"]).collect()}
-    want = _kmeans_reference(pts, 4)
+    want = _kmeans_brute_force(pts, 4)
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
     for k in want:
         assert got[k][1] == pytest.approx(want[k][1])
