@@ -46,7 +46,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
     chosen = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, chosen)
     spark.sparkContext.setCheckpointDir(chosen)
     return chosen
 
