@@ -15,8 +15,8 @@ Steps:
 3. Each class keeps its shared shingles, rarest first, and its prefix.
 4. On every prefix shingle one class is the hub. All others are verified
    against it, which links the bulk of large groups by one pair a member.
-5. What isn't linked to the same hub yet is compared pair by pair, after
-   length and positional filters. No link between different groups is lost.
+5. What links don't connect yet is compared pair by pair, after length and
+   positional filters. No link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -130,28 +130,27 @@ def class_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar classes of ``sets`` (class, n, shingles from rare to frequent, alone, prefix)."""
     entries = stored(
         sets.select("class", "n", "alone", F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("i", "h")).select(
-            "h", "class", "n", (F.col("n") - F.col("alone") - F.col("i")).alias("rest")
+            "h", "class", "n", "alone", (F.col("n") - F.col("alone") - F.col("i")).alias("rest")
         ),
         "near-prefixes",
     )
-    fits = lambda x, y: (4 * F.least(x, y) >= 3 * F.greatest(x, y))
-    hubs = entries.groupBy("h").agg(F.min(F.struct("class", "n")).alias("hub"), F.count("*").alias("m")).filter("m > 1")
-    first = (
-        entries.join(hubs, "h").filter((F.col("class") != F.col("hub.class")) & fits(F.col("n"), F.col("hub.n")))
-        .select(F.col("hub.class").alias("a"), F.col("class").alias("b")).distinct().checkpoint()
-    )
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    # the class with the fewest shingles of its own is most like all others
+    hubs = entries.groupBy("h").agg(F.min(F.struct("alone", "class", "n")).alias("hub"), F.count("*").alias("m")).filter("m > 1")
+    fits = 4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")
+    first = entries.join(hubs, "h").filter((F.col("class") != F.col("hub.class")) & fits).select(*pair("hub.class", "class")).distinct().checkpoint()
     linked = verified(first, sets).checkpoint()
-    # classes linked to one hub are connected, so only pairs across hubs are left
-    label = linked.groupBy("b").agg(F.min("a").alias("l")).withColumnRenamed("b", "lb")
-    marked = entries.join(label, F.col("class") == F.col("lb"), "left").select("h", "class", "n", "rest", F.coalesce("l", "class").alias("l"))
+    # connected classes need no further comparison; only pairs across their components are left
+    label = components(linked).select(F.col("vertex").alias("v"), F.col("component").alias("to"))
+    marked = entries.join(label, F.col("class") == F.col("v"), "left").select("h", "class", "n", "rest", F.coalesce("to", "class").alias("l"))
     usual = marked.groupBy("h").agg(F.mode("l", True).alias("usual"), F.min("l").alias("lo"), F.max("l").alias("hi")).filter("lo != hi").select("h", "usual")
     few = marked.join(usual, "h").filter("l != usual").select("h", *(F.col(c).alias("x" + c) for c in ("class", "n", "rest", "l")), "usual")
     across = few.join(marked, "h").filter(
         (F.col("l") != F.col("xl")) & ((F.col("l") == F.col("usual")) | (F.col("class") < F.col("xclass")))
         & (7 * F.least("rest", "xrest") >= 3 * (F.col("n") + F.col("xn")))
     )
-    left = across.select(F.least("class", "xclass").alias("a"), F.greatest("class", "xclass").alias("b")).distinct()
-    return linked.union(verified(left.join(first, ["a", "b"], "left_anti"), sets))
+    left = across.select(*pair("class", "xclass")).distinct().join(first, ["a", "b"], "left_anti")
+    return linked.union(verified(left, sets))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
