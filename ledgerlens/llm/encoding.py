@@ -8,8 +8,10 @@ which makes this many times faster than encoding every text anew, with equal ids
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ import pyarrow.compute as pc
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space inside or at the end of a longer run of white space begins no piece; texts with one are encoded whole.
 RUN = SPACE + " (?:" + SPACE + r"|\z)"
-#: Text bytes handled at a time, and pieces remembered between batches.
-SLICE_BYTES, MOST_PIECES = 4_000_000, 400_000
+#: Text bytes handled at a time, and words remembered between batches.
+SLICE_BYTES, MOST_WORDS = 4_000_000, 400_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -40,21 +42,29 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer) and self.tokenizer.normalizer is None
         self.letters = byte_alphabet()
-        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(piece)]
-        found = np.array(ids, dtype="<u4").tobytes()
-        self.pieces[piece] = found
-        return found
+    def _piece(self, text: str) -> bytes:
+        """Ids of one piece as little-endian 32-bit integers."""
+        written = text.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of ``word``, which stands after a cut, as little-endian 32-bit integers."""
-        known = self.pieces.get
-        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-            piece = word.encode("utf-8").decode("latin-1").translate(self.letters)
-            return known(piece) or self._piece(piece)
-        return b"".join([known(p) or self._piece(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)])
+        """Ids of a space and ``word``. Letters are one piece, and so is the punctuation behind them."""
+        if word.isalpha():
+            found = self.words[word] = self._piece(" " + word)
+            return found
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha():
+            return self._text(" " + word)
+        end = word[len(stem) :]
+        if end not in self.endings:
+            self.endings[end] = self._piece(end)
+        return (self.words.get(stem) or self._word(stem)) + self.endings[end]
+
+    def _text(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and the ids of all texts in a row. Null counts as empty."""
@@ -64,15 +74,13 @@ class TextEncoder:
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
         codes, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        if len(self.pieces) > MOST_PIECES:
-            self.pieces.clear()
-        table = [self._word(" " + w) for w in distinct]
+        for remembered in (self.words, self.endings):
+            if len(remembered) > MOST_WORDS:
+                remembered.clear()
+        known = self.words.get
+        table = [known(w) or self._word(w) for w in distinct]
         for i, (odd, at) in enumerate(zip(whole.tolist(), first.tolist())):
-            if odd:
-                table.append(np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype="<u4").tobytes())
-            else:
-                word = distinct[codes[at]]
-                table.append(self._word(word) if word else b"")
+            table.append(self._text(texts[i].as_py() if odd else distinct[codes[at]]))
         codes[first] = np.arange(len(distinct), len(table))
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         ids, starts = np.frombuffer(b"".join(table), dtype="<u4"), np.cumsum(sizes) - sizes
