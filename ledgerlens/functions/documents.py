@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 # parser stops after the first value and ignores trailing text, so the text
 # is wrapped as the first element of a two-element array whose second
 # element we supply: any trailing value or garbage then breaks the array.
-_WRAP_OPEN = "["
-_WRAP_CLOSE = ",0]"
+# That element is the text's own length, so text that closes the array itself
+# doesn't pass for a document.
+
+# Spark's parser refuses single strings of 20 million characters and documents
+# of about 128 MB. Smaller text that doesn't parse is invalid; larger text may not be.
+REFUSED_BYTES = 20_000_000
 
 
 def parse_document(content: Column) -> Column:
@@ -25,13 +29,23 @@ def parse_document(content: Column) -> Column:
 
     Returns SQL NULL for empty, blank, truncated or otherwise invalid text,
     and for text holding more than one JSON value. A document that is the
-    JSON literal ``null`` gives a variant null, not SQL NULL.
+    JSON literal ``null`` gives a variant null, not SQL NULL. Of repeated keys
+    the last counts, given ``spark.sql.variant.allowDuplicateKeys``, which reading a landed
+    table sets. Text that may only be too large for the parser fails the job.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), content, F.lit(_WRAP_CLOSE)))
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    size = F.length(content)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit(","), size.cast("string"), F.lit("]")))
+
+    def document(pair: Column) -> Column:
+        single = (F.try_variant_get(pair, "$[1]", "int") == size) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        refused = pair.isNull() & (F.octet_length(content) >= REFUSED_BYTES)
+        return (
+            F.when(single, F.try_variant_get(pair, "$[0]", "variant"))
+            .when(refused, F.raise_error(F.lit("a document is too large for the JSON parser")).cast("variant"))
+        )
+
+    # the one-element array binds the parsed value, so the text is parsed once
+    return F.get(F.transform(F.array(wrapped), document), F.lit(0))
 
 
 def content_problem(content: Column, doc: Column) -> Column:

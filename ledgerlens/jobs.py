@@ -99,9 +99,9 @@ def top_users_table(spark: SparkSession, root: str, keep_keys: bool = False) ->
 # Reports.
 
 
-def transaction_dynamics(spark: SparkSession, root: str) -> DataFrame:
+def transaction_dynamics(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """Totals, amount growth and trend label per state, category and quarter (the flagship report)."""
-    return reports.transaction_dynamics(agg_trans_table(spark, root))
+    return reports.transaction_dynamics(agg_trans_table(spark, root), ordered)
 
 
 def category_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +109,9 @@ def category_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_growth(agg_trans_table(spark, root))
 
 
-def device_engagement(spark: SparkSession, root: str) -> DataFrame:
+def device_engagement(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """Engagement per state, brand and quarter, growth against the brand's previous row."""
-    return reports.device_engagement(agg_users_table(spark, root))
+    return reports.device_engagement(agg_users_table(spark, root), ordered=ordered)
 
 
 def device_engagement_per_state(spark: SparkSession, root: str) -> DataFrame:
@@ -119,9 +119,9 @@ def device_engagement_per_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.device_engagement(agg_users_table(spark, root), per_state=True)
 
 
-def insurance_penetration(spark: SparkSession, root: str) -> DataFrame:
+def insurance_penetration(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """District insurance totals, growth and penetration, keeping the row-join inflation."""
-    return reports.insurance_penetration(map_insur_table(spark, root), agg_trans_table(spark, root))
+    return reports.insurance_penetration(map_insur_table(spark, root), agg_trans_table(spark, root), ordered=ordered)
 
 
 def insurance_penetration_direct(spark: SparkSession, root: str) -> DataFrame:
@@ -131,17 +131,17 @@ def insurance_penetration_direct(spark: SparkSession, root: str) -> DataFrame:
 
 def top_insurance_growth(spark: SparkSession, root: str) -> DataFrame:
     """The ten district-quarter insurance rows with the highest value growth."""
-    return reports.top_insurance_growth(insurance_penetration(spark, root))
+    return reports.top_insurance_growth(insurance_penetration(spark, root, ordered=False))
 
 
-def market_expansion(spark: SparkSession, root: str) -> DataFrame:
+def market_expansion(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """All-time totals and mean quarterly growth per state."""
-    return reports.market_expansion(agg_trans_table(spark, root))
+    return reports.market_expansion(agg_trans_table(spark, root), ordered)
 
 
 def market_metrics_long(spark: SparkSession, root: str) -> DataFrame:
     """Market-expansion totals reshaped to one row per state and metric."""
-    return reports.market_metrics_long(market_expansion(spark, root))
+    return reports.market_metrics_long(market_expansion(spark, root, ordered=False))
 
 
 def state_district_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -248,22 +248,27 @@ def national_list_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def type_trend_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bar extents of amount per category and trend label."""
-    return reports.type_trend_bars(transaction_dynamics(spark, root))
+    return reports.type_trend_bars(transaction_dynamics(spark, root, ordered=False))
+
+
+def brand_growth_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Gains and losses of app opens per brand and state, as the brand growth chart stacks them."""
+    return reports.brand_growth_bars(device_engagement(spark, root, ordered=False))
 
 
 def insurance_state_bars(spark: SparkSession, root: str) -> DataFrame:
     """Insurance value and penetration summed per state and district."""
-    return reports.insurance_state_bars(insurance_penetration(spark, root))
+    return reports.insurance_state_bars(insurance_penetration(spark, root, ordered=False))
 
 
 def brand_hierarchy_totals(spark: SparkSession, root: str) -> DataFrame:
     """Brand and brand-by-state totals of opens and engagement rates."""
-    return reports.brand_hierarchy_totals(device_engagement(spark, root))
+    return reports.brand_hierarchy_totals(device_engagement(spark, root, ordered=False))
 
 
 def brand_stacked_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Stacked engagement heights per quarter number over brand-year series."""
-    return reports.brand_stacked_engagement(device_engagement(spark, root))
+    return reports.brand_stacked_engagement(device_engagement(spark, root, ordered=False))
 
 
 # Regions and the map.
@@ -454,12 +459,12 @@ def document_validation(spark: SparkSession, root: str) -> DataFrame:
 def delivery_lag_summary(spark: SparkSession, root: str) -> DataFrame:
     """First-delivery lag of state-tree files after their quarter ends, per family, subject and quarter."""
     files = [read_table(spark, root, t).select("path", "modified_at") for t in (AGG_FILES, MAP_FILES, TOP_FILES)]
-    return quality.delivery_lag_summary(files[0].unionByName(files[1]).unionByName(files[2]))
+    return quality.delivery_lag_summary(files[0].unionByName(files[1]).unionByName(files[2]), COUNTRY)
 
 
 def file_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Quarters missing inside each aggregated (subject, state) file series."""
-    return quality.file_gaps(read_table(spark, root, AGG_FILES))
+    return quality.file_gaps(read_table(spark, root, AGG_FILES), COUNTRY)
 
 
 def restated_state_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -474,22 +479,22 @@ def restated_state_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics of quarterly growth per trend label."""
-    return reports.trend_box_stats(transaction_dynamics(spark, root))
+    return reports.trend_box_stats(transaction_dynamics(spark, root, ordered=False))
 
 
 def approx_growth_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of quarterly growth per trend label."""
-    return reports.approx_growth_quantiles(transaction_dynamics(spark, root))
+    return reports.approx_growth_quantiles(transaction_dynamics(spark, root, ordered=False))
 
 
 def amount_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Straight-line trend and next-quarter forecast per state and category."""
-    return reports.amount_trend_forecast(transaction_dynamics(spark, root))
+    return reports.amount_trend_forecast(transaction_dynamics(spark, root, ordered=False))
 
 
 def state_growth_segments(spark: SparkSession, root: str) -> DataFrame:
     """Market segments of states by mean growth and size."""
-    return reports.state_growth_segments(spark, market_expansion(spark, root))
+    return reports.state_growth_segments(spark, market_expansion(spark, root, ordered=False))
 
 
 def approx_distinct_districts(spark: SparkSession, root: str) -> DataFrame:

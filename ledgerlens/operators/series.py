@@ -24,10 +24,17 @@ def previous_row(df: DataFrame, keys: Sequence[str], value: str, tiebreak: Seque
     """Add the value of the preceding row in ``keys`` ordered by period, then ``tiebreak``.
 
     Used where the partition is coarser than the rows (a brand across all
-    states), so the order needs tie-breakers to be deterministic.
+    states), so the order needs tie-breakers to be deterministic. Rows are
+    ordered within each quarter; only a quarter's first row looks at the last
+    row of the quarter before, of which there is one per key group.
     """
-    w = Window.partitionBy(*keys).orderBy(*PERIOD, *tiebreak)
-    return df.withColumn(out, F.lag(value).over(w))
+    block = [*keys, *PERIOD]
+    last = df.groupBy(*block).agg(F.max_by(value, F.struct(*tiebreak)).alias("_last"))
+    before = previous_period(last, keys, "_last", "_before").drop("_last")
+    w = Window.partitionBy(*block).orderBy(*tiebreak)
+    placed = df.withColumn("_row", F.row_number().over(w)).withColumn(out, F.lag(value).over(w))
+    found = F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.col(out))
+    return placed.join(before, block).select(*df.columns, found.alias(out))
 
 
 def stack_series(df: DataFrame, x: str, order: Sequence[str], value: str, out: str = "stacked_top") -> DataFrame:

@@ -23,11 +23,13 @@ def global_ranks(df: DataFrame, group: str, order: Sequence[str], rank: str = "_
 
     Rows are range-partitioned on ``(group, *order)`` so a large group is
     spread over many tasks; per-partition counts give each partition's
-    starting offset within the group.
+    starting offset within the group. The ranged rows are checkpointed once:
+    both the counts and the ranks read that copy, since a second range
+    partitioning could draw its bounds elsewhere.
     """
     ranged = df.repartitionByRange(F.col(group), *[F.col(c) for c in order]).withColumn(
         "_pid", F.spark_partition_id()
-    )
+    ).checkpoint()
     counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
@@ -164,7 +166,7 @@ def kmeans_segments(
     Initial centre ``i`` is the row at position ``floor(i * n / k)`` of
     ``init_order``. Each round assigns rows to the nearest centre (ties to
     the lower index) and moves centres to their members' means; an empty
-    segment keeps its centre. Only the ``k`` centres reach the driver; the
+    segment keeps its centre. It ends when no row changes its segment. Only the ``k`` centres reach the driver; the
     rows stay distributed, checkpointed once so every round rereads them.
     """
     stats = df.agg(
@@ -200,14 +202,18 @@ def kmeans_segments(
             best_dist = F.when(closer, dists[i]).otherwise(best_dist)
         return best_seg, best_dist
 
+    members = None
     for _ in range(max_rounds):
         seg, _dist = assign(centres)
-        means = points.withColumn("_seg", seg).groupBy("_seg").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        means = points.withColumn("_seg", seg).groupBy("_seg").agg(
+            *[F.avg(c).alias(c) for c in cols], F.sum(F.xxhash64(key).cast("decimal(38,0)")).alias("_members")
+        ).collect()
         moved = [list(c) for c in centres]
         for row in means:
             moved[row["_seg"]] = [row[c] for c in cols]
-        if moved == centres:
+        assigned = {row["_seg"]: row["_members"] for row in means}
+        if assigned == members:
             break
-        centres = moved
+        centres, members = moved, assigned
     seg, dist = assign(centres)
     return points.select(key, seg.cast("int").alias("segment"), dist.alias("distance"))

@@ -22,7 +22,8 @@ from ledgerlens.sources.landed import current_versions, state_tree_files, versio
 # A file landing more than this many days after its quarter ends counts as late.
 LATE_AFTER_DAYS = 120
 
-_STATE_TREE_ANY = r"^([^/]+)/([^/]+)(/hover)?/country/([^/]+)/state/([^/]+)/([0-9]{4})/([1-4])\.json$"
+# The map family, and no other, has a hover level. Groups: family, subject, country, state, year, quarter.
+_STATE_TREE_ANY = r"^(?!map/[^/]+/country/)(?!(?!map/)[^/]+/[^/]+/hover/)([^/]+)/([^/]+)(?:/hover)?/country/([^/]+)/state/([^/]+)/([0-9]{4})/([1-4])\.json$"
 
 
 def current_files(files_by_table: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,7 +51,8 @@ def document_revisions(files_by_table: Mapping[str, DataFrame]) -> DataFrame:
     """Paths delivered in two or more versions: counts, first and current times, and whether content changed."""
     parts = []
     for table, files in files_by_table.items():
-        versions = files.groupBy("path").agg(
+        # texts are compared by digest, so the files themselves aren't shuffled
+        versions = files.select("path", "modified_at", F.sha2("content", 256).alias("content")).groupBy("path").agg(
             F.count_distinct("modified_at").alias("versions"),
             F.min_by("content", "modified_at").alias("_first"),
             F.max_by("content", "modified_at").alias("_current"),
@@ -102,22 +104,22 @@ def document_validation(current_docs_by_list: Mapping[str, DataFrame]) -> DataFr
     return out
 
 
-def state_tree_paths(files: DataFrame) -> DataFrame:
-    """Any-family state-tree paths with family, subject, state, year and quarter (1 to 4)."""
+def state_tree_paths(files: DataFrame, country: str) -> DataFrame:
+    """State-tree paths of one country in any family, with family, subject, state, year and quarter (1 to 4)."""
     p = F.col("path")
     return (
-        files.where(p.rlike(_STATE_TREE_ANY))
+        files.where(p.rlike(_STATE_TREE_ANY) & (F.regexp_extract(p, _STATE_TREE_ANY, 3) == country))
         .withColumn("family", F.regexp_extract(p, _STATE_TREE_ANY, 1))
         .withColumn("subject", F.regexp_extract(p, _STATE_TREE_ANY, 2))
-        .withColumn("state", F.regexp_extract(p, _STATE_TREE_ANY, 5))
-        .withColumn("year", F.regexp_extract(p, _STATE_TREE_ANY, 6).cast("int"))
-        .withColumn("quarter", F.regexp_extract(p, _STATE_TREE_ANY, 7).cast("int"))
+        .withColumn("state", F.regexp_extract(p, _STATE_TREE_ANY, 4))
+        .withColumn("year", F.regexp_extract(p, _STATE_TREE_ANY, 5).cast("int"))
+        .withColumn("quarter", F.regexp_extract(p, _STATE_TREE_ANY, 6).cast("int"))
     )
 
 
-def delivery_lag_summary(files: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def delivery_lag_summary(files: DataFrame, country: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """How long after each quarter's end its state-tree files first landed, per family, subject and quarter."""
-    keyed = state_tree_paths(files.select("path", "modified_at"))
+    keyed = state_tree_paths(files.select("path", "modified_at"), country)
     first = keyed.groupBy("path", "family", "subject", "year", "quarter").agg(
         F.min("modified_at").alias("first_at")
     )
@@ -140,14 +142,14 @@ def delivery_lag_summary(files: DataFrame, late_after_days: int = LATE_AFTER_DAY
     )
 
 
-def file_gaps(agg_files: DataFrame) -> DataFrame:
+def file_gaps(agg_files: DataFrame, country: str) -> DataFrame:
     """Quarters missing inside each (subject, state) file series of the aggregated tree.
 
     The span of a series runs from its first to its last quarter present;
     every quarter of the span is generated with ``sequence`` per series and
     the present ones are removed with an anti join.
     """
-    keyed = state_tree_paths(agg_files.select("path")).where(F.col("family") == "aggregated")
+    keyed = state_tree_paths(agg_files.select("path"), country).where(F.col("family") == "aggregated")
     present = keyed.select("subject", "state", (F.col("year") * 4 + F.col("quarter") - 1).alias("t")).distinct()
     spans = present.groupBy("subject", "state").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     every = spans.select("subject", "state", F.explode(F.sequence("lo", "hi")).alias("t"))
@@ -164,14 +166,19 @@ def restated_state_totals(files: DataFrame, prefix: str) -> DataFrame:
     """Per re-delivered transaction file: total amount of its first and current versions, and the change.
 
     Each delivery's amount (the sum of its entries' first-instrument
-    amounts) is computed inside the row with array functions, so file
-    contents are never shuffled; only one small row per version is.
-    Every version must pass the strict transaction-document checks.
+    amounts) is computed inside the row with array functions.
+    The first and the current version must pass the strict transaction-document
+    checks; versions between them are only counted.
     """
-    docs = with_document(state_tree_files(files, prefix))
+    listed = state_tree_files(files, prefix)
+    spans = listed.groupBy(F.col("path").alias("_path")).agg(
+        F.count_distinct("modified_at").alias("versions"), F.min("modified_at").alias("_first"), F.max("modified_at").alias("_current")
+    )
+    ends = listed.join(spans.where("versions >= 2"), F.col("path") == F.col("_path")).where("modified_at = _first OR modified_at = _current")
+    docs = with_document(ends)
     problem = rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments"))
     valid = docs.select(
-        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
+        "path", "state", "year", "quarter", "modified_at", "versions", checked(F.col("doc"), problem, F.col("path")).alias("doc")
     )
     items = as_array(node(F.col("doc"), "$.data.transactionData"))
     amounts = F.filter(
@@ -179,13 +186,12 @@ def restated_state_totals(files: DataFrame, prefix: str) -> DataFrame:
         lambda a: a.isNotNull(),
     )
     total = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a))
-    per_version = valid.select("path", "state", "year", "quarter", "modified_at", total.alias("amount")).distinct()
-    per_path = per_version.groupBy("path", "state", "year", "quarter").agg(
-        F.count(F.lit(1)).alias("versions"),
+    per_version = valid.select("path", "state", "year", "quarter", "versions", "modified_at", total.alias("amount"))
+    per_path = per_version.groupBy("path", "state", "year", "quarter", "versions").agg(
         F.min_by("amount", "modified_at").alias("first_amount"),
         F.max_by("amount", "modified_at").alias("current_amount"),
     )
-    return per_path.where(F.col("versions") >= 2).select(
+    return per_path.select(
         "state",
         "year",
         "quarter",

@@ -46,7 +46,7 @@ def _with_growth(df: DataFrame, keys: list[str], value: str, out: str = "growth_
     )
 
 
-def transaction_dynamics(agg_trans: DataFrame) -> DataFrame:
+def transaction_dynamics(agg_trans: DataFrame, ordered: bool = True) -> DataFrame:
     """Totals, quarter-on-quarter amount growth and a trend label per state, category and quarter."""
     totals = sum_by(agg_trans, ["state", "year", "quarter", "transaction_type"], _TRANSACTION_SUMS)
     grown = _with_growth(totals, ["state", "transaction_type"], "total_amount")
@@ -60,7 +60,7 @@ def transaction_dynamics(agg_trans: DataFrame) -> DataFrame:
         "growth_percentage",
         classify_trend(F.col("growth_percentage")).alias("trend_status"),
     )
-    return sort_desc(out, ["year", "quarter", "growth_percentage"])
+    return sort_desc(out, ["year", "quarter", "growth_percentage"]) if ordered else out
 
 
 def category_growth(agg_trans: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def category_growth(agg_trans: DataFrame) -> DataFrame:
     )
 
 
-def device_engagement(agg_users: DataFrame, per_state: bool = False) -> DataFrame:
+def device_engagement(agg_users: DataFrame, per_state: bool = False, ordered: bool = True) -> DataFrame:
     """App opens per hundred registered users by state, known brand and quarter, with opens growth.
 
     By default the previous value is the preceding row of the same brand in
@@ -99,10 +99,12 @@ def device_engagement(agg_users: DataFrame, per_state: bool = False) -> DataFram
         "prev_app_opens",
         growth_percent(F.col("total_app_opens"), F.col("prev_app_opens")).alias("growth_percentage"),
     )
-    return out if per_state else sort_desc(out, ["year", "quarter", "engagement_rate"])
+    return out if per_state or not ordered else sort_desc(out, ["year", "quarter", "engagement_rate"])
 
 
-def insurance_penetration(map_insur: DataFrame, agg_trans: DataFrame, fanout: bool = True) -> DataFrame:
+def insurance_penetration(
+    map_insur: DataFrame, agg_trans: DataFrame, fanout: bool = True, ordered: bool = True
+) -> DataFrame:
     """Policies, value, value growth and policies per hundred state transactions per district and quarter.
 
     Computed from two pre-aggregates instead of a many-to-many join. With
@@ -136,7 +138,7 @@ def insurance_penetration(map_insur: DataFrame, agg_trans: DataFrame, fanout: bo
         "growth_percentage",
         rate.alias("penetration_rate"),
     )
-    return sort_desc(out, ["growth_percentage", "penetration_rate"])
+    return sort_desc(out, ["growth_percentage", "penetration_rate"]) if ordered else out
 
 
 def top_insurance_growth(penetration: DataFrame, k: int = 10) -> DataFrame:
@@ -145,7 +147,7 @@ def top_insurance_growth(penetration: DataFrame, k: int = 10) -> DataFrame:
     return sort_desc(best, ["growth_percentage"])
 
 
-def market_expansion(agg_trans: DataFrame) -> DataFrame:
+def market_expansion(agg_trans: DataFrame, ordered: bool = True) -> DataFrame:
     """All-time totals and mean quarterly amount growth (rounded to 2 places) per state."""
     quarterly = sum_by(agg_trans, _STATE_PERIOD, _TRANSACTION_SUMS)
     quarterly = _with_growth(quarterly, ["state"], "total_amount", "_growth")
@@ -154,7 +156,7 @@ def market_expansion(agg_trans: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_transaction_amount"),
         round_rate(F.avg("_growth")).alias("avg_growth_rate"),
     )
-    return sort_desc(out, ["avg_growth_rate", "total_transaction_amount"])
+    return sort_desc(out, ["avg_growth_rate", "total_transaction_amount"]) if ordered else out
 
 
 def market_metrics_long(expansion: DataFrame) -> DataFrame:
@@ -425,6 +427,16 @@ def type_trend_bars(dynamics: DataFrame) -> DataFrame:
     return series_totals(dynamics, ["transaction_type", "trend_status"], "total_amount")
 
 
+def brand_growth_bars(engagement: DataFrame) -> DataFrame:
+    """App-open growth per brand and state summed over quarters, gains and losses stacked apart."""
+    growth = F.col("growth_percentage")
+    sums = engagement.groupBy("brand", "state").agg(
+        F.sum(F.when(growth > 0, growth).otherwise(0.0)).alias("positive_total"),
+        F.sum(F.when(growth < 0, growth).otherwise(0.0)).alias("negative_total"),
+    )
+    return sums.withColumn("net_total", F.col("positive_total") + F.col("negative_total"))
+
+
 def insurance_state_bars(penetration: DataFrame) -> DataFrame:
     """Value and penetration summed over quarters per state and district, as the bar charts add them."""
     return penetration.groupBy("state", "insurance_type").agg(
@@ -495,9 +507,9 @@ def state_growth_segments(spark, expansion: DataFrame, k: int = 4) -> DataFrame:
     return kmeans_segments(spark, usable, "state", ["g", "s"], ["s", "state"], k=k)
 
 
-def approx_distinct_districts(map_trans: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct district names per state (HyperLogLog++), with exact quarter counts."""
+def approx_distinct_districts(map_trans: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate distinct district names per state (HyperLogLog sketch), with exact quarter counts."""
     return map_trans.groupBy("state").agg(
-        F.approx_count_distinct("transaction_type", relative_error).cast("double").alias("distinct_districts_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("transaction_type", F.lit(bits))), F.lit(0)).cast("double").alias("distinct_districts_estimate"),
         F.count_distinct("year", "quarter").alias("quarters"),
     )

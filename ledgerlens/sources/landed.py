@@ -36,7 +36,8 @@ USER = "user"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<root>/<name>.parquet``."""
+    """Read one Parquet table ``<root>/<name>.parquet``; documents in it may repeat keys."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -95,9 +96,12 @@ def current_versions(files: DataFrame) -> DataFrame:
 
     Rows equal in path and modified_at are copies of one delivery, so ties
     cannot disagree. Written as a rank-one window so that Spark keeps only
-    each path's newest row per input partition before the shuffle.
+    each path's newest row per input partition before the shuffle. The keys
+    that come from the path also partition the window, which changes nothing in
+    the result and lets filters on them reach the scan.
     """
-    newest_first = Window.partitionBy("path").orderBy(F.col("modified_at").desc())
+    keys = [c for c in ("path", "state", "year", "quarter") if c in files.columns]
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("modified_at").desc())
     return files.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
