@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words in a shingle.
 WIDTH = 5
+#: Text bytes hashed at a time; the arrays for them take about a hundred times as much.
+HASHED_BYTES = 1_500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.encoding import slices
-from ledgerlens.llm.hashing import mix, shingles
+from ledgerlens.llm.hashing import HASHED_BYTES, mix, shingles
 from ledgerlens.session import run_folder
 
 #: Shingles counted in one bucket, about, and the bytes kept of each hash there.
-BUCKET_SHINGLES, KEPT_BYTES = 3_000_000, 6
+BUCKET_SHINGLES, KEPT_BYTES = 1_500_000, 6
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -54,7 +54,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, HASHED_BYTES):
                 sizes, names = set_names(*shingles(part["text"]), part.num_rows)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(names)], names=["doc_id", "n_shingles", "class"])
 
@@ -66,7 +66,7 @@ def packed_shingles(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, HASHED_BYTES):
                 found, text = shingles(part["text"])
                 sizes, names = set_names(found, text, part.num_rows)
                 first = np.zeros(part.num_rows, bool)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.encoding import slices
-from ledgerlens.llm.hashing import running_hash, span_hash, text_bytes
+from ledgerlens.llm.hashing import HASHED_BYTES, running_hash, span_hash, text_bytes
 from ledgerlens.llm.near_dedup import stored
 
 #: Bytes of an anchor, bits of the position in a packed minimum, context bytes sorted at a time.
@@ -106,7 +106,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def find(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, HASHED_BYTES):
                 text, *columns = anchors(part["text"], length)
                 who = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
