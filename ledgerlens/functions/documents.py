@@ -9,7 +9,7 @@ keys; strict extractors fail only on absent keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON text accepted as a document must be exactly one JSON value. Spark's
@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 REFUSED_BYTES = 20_000_000
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let documents repeat a key; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(content: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators import regions
 from ledgerlens.plans import quality, reports
-from ledgerlens.session import run_folder
+from ledgerlens.session import job_folder, run_folder
 from ledgerlens.sources import scans, sinks
 from ledgerlens.streaming import deliveries
 from ledgerlens.sources.landed import (
@@ -29,6 +29,7 @@ from ledgerlens.sources.landed import (
     current_national,
     current_state_tree,
     read_table,
+    state_tree_files,
     tree_prefix,
 )
 
@@ -134,6 +135,21 @@ def top_insurance_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_insurance_growth(insurance_penetration(spark, root, ordered=False))
 
 
+def insurance_policy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of insurance policies and their value per state and quarter."""
+    return reports.insurance_policy_growth(agg_insur_table(spark, root))
+
+
+def district_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """App opens per registered user per district and state."""
+    return reports.district_engagement(map_users_table(spark, root, keep_keys=True))
+
+
+def national_top_list_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Places that enter and leave the national top lists between consecutive quarters."""
+    return reports.national_top_list_churn(top_trans_table(spark, root), top_insur_table(spark, root))
+
+
 def market_expansion(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """All-time totals and mean quarterly growth per state."""
     return reports.market_expansion(agg_trans_table(spark, root), ordered)
@@ -436,24 +452,30 @@ def bad_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Verdicts for current transaction and insurance documents; rejected ones go to quarantine."""
-    shapes = {
-        "aggregated": "transactionData:paymentInstruments",
-        "map": "hoverDataList:metric",
-    }
-    parts = []
-    for family, table in (("aggregated", AGG_FILES), ("map", MAP_FILES)):
-        for subject in (TRANSACTION, INSURANCE):
-            docs = current_state_tree(spark, root, table, tree_prefix(family, subject, COUNTRY))
-            parts.append(quality.document_validation({shapes[family]: docs}))
-    verdicts = parts[0]
-    for p in parts[1:]:
-        verdicts = verdicts.unionByName(p)
+    """Verdicts for current transaction and insurance documents.
+
+    Rejected files go to quarantine whole, with the reason; the valid ones go on to extraction.
+    """
     folder = run_folder(spark, "document_validation")
-    verdicts.write.partitionBy("valid").parquet(f"{folder}/verdicts")
-    written = spark.read.parquet(f"{folder}/verdicts")
-    written.where("NOT valid").write.parquet(f"{folder}/quarantine")
-    return written.select("path", "state", "year", "quarter", F.col("valid").cast("boolean").alias("valid"), "reason")
+    extractors = {
+        ("aggregated", TRANSACTION): ex.extract_agg_trans,
+        ("aggregated", INSURANCE): ex.extract_agg_insur,
+        ("map", TRANSACTION): ex.extract_map_trans,
+        ("map", INSURANCE): ex.extract_map_insur,
+    }
+    for (family, subject), extract in extractors.items():
+        docs, shape = (
+            (_agg_docs(spark, root, subject), ("transactionData", "paymentInstruments"))
+            if family == "aggregated"
+            else (_map_docs(spark, root, subject), ("hoverDataList", "metric"))
+        )
+        place = f"{folder}/files/family={family}/subject={subject}"
+        quality.document_verdicts(docs, *shape).write.partitionBy("valid").parquet(place)
+        files = spark.read.schema(f"{quality.VERDICT_SCHEMA}, valid BOOLEAN").parquet(place)
+        files.where("NOT valid").write.parquet(f"{folder}/quarantine/{family}_{subject}")
+        extract(files.where("valid")).write.parquet(f"{folder}/tables/{family}_{subject}")
+    verdicts = spark.read.schema(f"{quality.VERDICT_SCHEMA}, valid BOOLEAN").parquet(f"{folder}/files")
+    return verdicts.select("path", "state", "year", "quarter", "valid", "reason")
 
 
 def delivery_lag_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -474,6 +496,15 @@ def restated_state_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def agg_trans_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of the state transaction figures and when it was current, stored as a table."""
+    files = state_tree_files(read_table(spark, root, AGG_FILES), tree_prefix("aggregated", TRANSACTION, COUNTRY))
+    history = reports.delivery_history(deliveries.delivered_rows(files, "transactionData", "paymentInstruments"))
+    out = f"{run_folder(spark, 'agg_trans_history')}/history"
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
 # Statistics.
 
 
@@ -557,26 +588,27 @@ def run_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_all_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Build, write and export all nine stored tables; publish them only when every one succeeded.
+    """Build and export all nine stored tables; they replace the earlier nine only when every one succeeded.
 
-    Tables are written to a staging folder of this run; a manifest naming
-    each table, its row count and location is written last, so readers of
-    the manifest see all nine new tables or none. Unreadable user files are
-    reported alongside.
+    ``sinks.published`` reads the current nine from the job's folder. Unreadable user
+    files are reported alongside.
     """
-    folder = run_folder(spark, "extract_all_tables")
     report_corrupt_files(spark, root, "aggregated")
     report_corrupt_files(spark, root, "map")
-    counts = []
-    for name, df in stored_tables(spark, root).items():
-        location = f"{folder}/tables/{name}"
-        df.write.parquet(location)
-        written = spark.read.parquet(location)
-        sinks.export_csv(sinks.interchange_header(name, written), f"{folder}/csv/{name}")
-        counts.append((name, written.count(), location))
-    manifest = spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, location STRING")
-    manifest.coalesce(1).write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest").select("table_name", "row_count")
+    return sinks.publish(spark, job_folder(spark, "extract_all_tables", root), stored_tables(spark, root), csv=True)
+
+
+def publish_case_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the five case-study reports in one run; all five replace the earlier ones or none does."""
+    made = {
+        "transaction_dynamics": transaction_dynamics(spark, root, ordered=False),
+        "device_engagement": device_engagement(spark, root, ordered=False),
+        "insurance_penetration": insurance_penetration(spark, root, ordered=False),
+        "market_expansion": market_expansion(spark, root, ordered=False),
+        "state_district_totals": state_district_totals(spark, root),
+    }
+    stored = sinks.publish(spark, job_folder(spark, "publish_case_reports", root), made)
+    return stored.withColumnRenamed("table_name", "report_name")
 
 
 # Streaming and incremental maintenance.
@@ -589,7 +621,7 @@ def _landed_source(root: str, table: str) -> str:
 
 def stream_state_period_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream state transaction deliveries and keep per-state quarterly totals current."""
-    folder = run_folder(spark, "stream_state_period_totals")
+    folder = job_folder(spark, "stream_state_period_totals", root)
     return deliveries.run_state_period_totals(
         spark,
         _landed_source(root, AGG_FILES),
@@ -601,7 +633,7 @@ def stream_state_period_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_extract_map_trans(spark: SparkSession, root: str) -> DataFrame:
     """Stream district transaction deliveries and keep the extracted rows current per path."""
-    folder = run_folder(spark, "stream_extract_map_trans")
+    folder = job_folder(spark, "stream_extract_map_trans", root)
     return deliveries.run_latest_rows(
         spark,
         _landed_source(root, MAP_FILES),
@@ -613,7 +645,7 @@ def stream_extract_map_trans(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_bad_file_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream user-file deliveries of both trees and alert once per empty or invalid delivery."""
-    folder = run_folder(spark, "stream_bad_file_alerts")
+    folder = job_folder(spark, "stream_bad_file_alerts", root)
     sources = {
         tree_prefix("aggregated", USER, COUNTRY): _landed_source(root, AGG_FILES),
         tree_prefix("map", USER, COUNTRY): _landed_source(root, MAP_FILES),
@@ -623,7 +655,7 @@ def stream_bad_file_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_agg_trans_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Keep ``agg_trans`` current from newly landed files, one resumable run at a time."""
-    folder = run_folder(spark, "upsert_agg_trans")
+    folder = job_folder(spark, "upsert_agg_trans", root)
     return deliveries.run_latest_rows(
         spark,
         _landed_source(root, AGG_FILES),

@@ -83,25 +83,15 @@ def bad_file_report(current_docs: DataFrame) -> DataFrame:
     )
 
 
-def document_validation(current_docs_by_list: Mapping[str, DataFrame]) -> DataFrame:
-    """Verdict for every current list-of-metrics document: valid, or the first rule it breaks.
+VERDICT_SCHEMA = "path STRING, state STRING, year INT, quarter INT, content STRING, reason STRING"
 
-    ``current_docs_by_list`` maps ``"<list_key>:<metric_key>"`` to the
-    current documents of that shape.
-    """
-    parts = []
-    for shape, docs in current_docs_by_list.items():
-        list_key, metric_key = shape.split(":")
-        code = first_metric_rule(F.col("doc"), list_key, metric_key)
-        parts.append(
-            with_document(docs).select(
-                "path", "state", "year", "quarter", code.isNull().alias("valid"), rule_reason(code).alias("reason")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def document_verdicts(docs: DataFrame, list_key: str, metric_key: str) -> DataFrame:
+    """Every list-of-metrics document with its verdict: valid, or the first rule it breaks."""
+    code = first_metric_rule(F.col("doc"), list_key, metric_key)
+    return with_document(docs).select(
+        "path", "state", "year", "quarter", "content", rule_reason(code).alias("reason"), code.isNull().alias("valid")
+    )
 
 
 def state_tree_paths(files: DataFrame, country: str) -> DataFrame:

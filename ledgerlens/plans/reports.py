@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.documents import checked
 from ledgerlens.functions.labels import format_count, format_crore, title_case
 from ledgerlens.functions.metrics import classify_trend, growth_percent, percent_of, period_index, round_rate
 from ledgerlens.operators.relational import (
@@ -513,3 +514,80 @@ def approx_distinct_districts(map_trans: DataFrame, bits: int = 14) -> DataFrame
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("transaction_type", F.lit(bits))), F.lit(0)).cast("double").alias("distinct_districts_estimate"),
         F.count_distinct("year", "quarter").alias("quarters"),
     )
+
+
+def insurance_policy_growth(agg_insur: DataFrame) -> DataFrame:
+    """Policies and their value per state and quarter, each with its growth since the state's previous quarter."""
+    totals = sum_by(agg_insur, _STATE_PERIOD, {"total_policies": "transaction_count", "total_value": "transaction_amount"})
+    grown = _with_growth(totals, ["state"], "total_policies", "policy_growth_percentage")
+    return _with_growth(grown, ["state"], "total_value", "value_growth_percentage").select(
+        *_STATE_PERIOD, "total_policies", "total_value", "policy_growth_percentage", "value_growth_percentage"
+    )
+
+
+def district_engagement(map_users_keyed: DataFrame) -> DataFrame:
+    """App opens per registered user of every district, next to its whole state's rate."""
+    sums = {"registered_users": "registered_users", "app_opens": "app_opens"}
+    districts = sum_by(map_users_keyed.where(F.col("district").isNotNull()), ["state", "district"], sums)
+    of_state = Window.partitionBy("state")
+    return districts.select(
+        "state",
+        "district",
+        "registered_users",
+        "app_opens",
+        F.try_divide("app_opens", "registered_users").alias("opens_per_user"),
+        F.try_divide(F.sum("app_opens").over(of_state), F.sum("registered_users").over(of_state)).alias("state_opens_per_user"),
+    )
+
+
+def national_top_list_churn(top_trans: DataFrame, top_insur: DataFrame) -> DataFrame:
+    """How many places enter, leave and stay in the national top lists from one quarter to the next.
+
+    Every listing counts for its own quarter and as the past of the quarter
+    after it, so one grouping compares both lists without a join. A list whose
+    previous quarter has none gives no row.
+    """
+    place = ["category", "year", "quarter", "location"]
+    listed = top_trans.select(F.lit("transaction").alias("subject"), *place).unionByName(
+        top_insur.select(F.lit("insurance").alias("subject"), *place)
+    )
+    listed = listed.where(F.col("category").isin("districts", "pincodes") & F.col("location").isNotNull())
+    period = F.col("year") * 4 + F.col("quarter") - 1
+    side = lambda at, now: F.struct(at.alias("period"), F.lit(now).alias("now"))
+    sides = F.explode(F.array(side(period, True), side(period + 1, False)))
+    seen = (
+        listed.select("subject", "category", "location", sides.alias("side"))
+        .groupBy("subject", "category", "side.period", "location")
+        .agg(F.bool_or("side.now").alias("now"), F.bool_or(~F.col("side.now")).alias("before"))
+    )
+    counts = seen.groupBy("subject", "category", "period").agg(
+        F.count_if(~F.col("before")).alias("entered"),
+        F.count_if(~F.col("now")).alias("dropped"),
+        F.count_if(F.col("now") & F.col("before")).alias("kept"),
+    )
+    return counts.where("entered + kept > 0 AND dropped + kept > 0").select(
+        "subject",
+        "category",
+        F.floor(F.col("period") / 4).cast("int").alias("year"),
+        (F.col("period") % 4 + 1).cast("int").alias("quarter"),
+        "entered",
+        "dropped",
+        "kept",
+    )
+
+
+def delivery_history(deliveries: DataFrame) -> DataFrame:
+    """The extracted rows of every delivered version, with the time span in which it was current.
+
+    ``deliveries`` has one row per delivery with its ``rows`` or ``problem``. A
+    malformed version that was replaced gives no rows but ends the one before it; a current one fails the job.
+    """
+    versions = deliveries.dropDuplicates(["path", "modified_at"])
+    until = F.lead("modified_at").over(Window.partitionBy("path").orderBy("modified_at"))
+    spans = versions.withColumn("valid_to", until).where("problem IS NULL OR valid_to IS NULL")
+    return spans.select(
+        *_STATE_PERIOD,
+        F.inline(checked(F.col("rows"), F.col("problem"), F.col("path"))),
+        F.col("modified_at").alias("valid_from"),
+        "valid_to",
+    )

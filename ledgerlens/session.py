@@ -8,6 +8,7 @@ and only when none is set.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,3 +70,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of ``job`` over one data root, the same on every call, so that the job can resume.
+
+    It lies right under the configured folder. Only where none is configured
+    does it last no longer than the session.
+    """
+    own = ensure_checkpoint_dir(spark)
+    base = spark.conf.get(CHECKPOINT_CONF, None) or own
+    return f"{base.rstrip('/')}/ledgerlens/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.documents import accept_repeated_keys
+
 # Landed-file tables and the document families they hold.
 AGG_FILES = "agg_files"
 MAP_FILES = "map_files"
@@ -37,7 +39,7 @@ USER = "user"
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``; documents in it may repeat keys."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -1,33 +1,32 @@
 """Structured Streaming over delivery logs: keep tables current as files land.
 
-Deliveries arrive in any order and a path may be re-delivered. A stateful
-operator keyed by path remembers the newest version applied so far and lets
-through only newer deliveries, so stale and repeated deliveries change
-nothing. Progress and operator state live in the query's checkpoint, and
-every sink writes one folder per micro-batch id, so a restarted query
-rewrites rather than duplicates the batch it was in.
+Deliveries arrive in any order and a path may be re-delivered. Every micro-batch
+stores the newest version it saw of each path, and readers take the newest of
+all batches, so stale and repeated deliveries, restarts and repeated batches
+change nothing. Every so many batches one batch also takes over the current
+versions of those before it. Reading then starts there, and its cost follows the
+current table instead of all deliveries ever made. Progress lives in the
+query's checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.functions.documents import as_array, as_type, checked, content_problem, node, parse_document
+from ledgerlens.functions.documents import accept_repeated_keys, as_array, as_type, checked, content_problem, node, parse_document
 from ledgerlens.operators.extract import first_metric_rule, rule_reason, with_document
-from ledgerlens.sources.landed import state_tree_files
+from ledgerlens.sources.landed import current_versions, state_tree_files
 
 LANDED_SCHEMA = "path STRING, modified_at TIMESTAMP, content STRING"
 
-# The per-path state functions below run in Python workers; ship them by
-# value so workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+VERSION_SCHEMA = (
+    "path STRING, modified_at TIMESTAMP, state STRING, year INT, quarter INT, problem STRING, "
+    "rows ARRAY<STRUCT<transaction_type: STRING, transaction_count: BIGINT, transaction_amount: DOUBLE>>"
+)
+
+#: One batch in so many also holds the current versions of the batches before it.
+MERGE_EVERY = 16
 
 
 def delivery_stream(
@@ -38,6 +37,7 @@ def delivery_stream(
     ``source`` is a folder or a file pattern; ``base_path`` names the folder
     holding it when it is a file or a pattern.
     """
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if base_path:
         reader = reader.option("basePath", base_path)
@@ -46,207 +46,97 @@ def delivery_stream(
     return reader.parquet(source)
 
 
-def _newer_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per path: emit the newest delivery of this batch if it is newer than the one applied.
-
-    The emitted frame carries the retraction of the previously applied
-    version's contribution (``sign`` -1) and the new contribution (+1).
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["modified_at"].idxmax()]
-    if state.exists:
-        applied = state.get
-        if newest["modified_at"] <= applied[0]:
-            return
-        old = dict(zip(["modified_at", "state", "year", "quarter", "tx", "n_tx", "amt", "n_amt", "n_rows"], applied))
-        out = [{**old, "path": key[0], "sign": -1}]
-    else:
-        out = []
-    new = {c: newest[c] for c in ["modified_at", "state", "year", "quarter", "tx", "n_tx", "amt", "n_amt", "n_rows"]}
-    out.append({**new, "path": key[0], "sign": 1})
-    state.update(tuple(new[c] for c in ["modified_at", "state", "year", "quarter", "tx", "n_tx", "amt", "n_amt", "n_rows"]))
-    yield pd.DataFrame(out)
-
-
-_CONTRIB_FIELDS = (
-    "modified_at TIMESTAMP, state STRING, year INT, quarter INT, tx BIGINT, n_tx BIGINT, "
-    "amt DOUBLE, n_amt BIGINT, n_rows BIGINT"
-)
-
-
-def transaction_contributions(deliveries: DataFrame, prefix: str) -> DataFrame:
-    """Per delivery of a state transaction document: its count and amount sums, from one parse.
+def delivered_rows(deliveries: DataFrame, list_key: str, metric_key: str) -> DataFrame:
+    """Per delivery: its extracted rows, or the rule it breaks.
 
-    Strict: a malformed document fails the query, as the batch extraction does.
+    A malformed version is kept with its problem, as it matters only while it is the current one.
     """
-    docs = with_document(state_tree_files(deliveries, prefix))
-    problem = rule_reason(first_metric_rule(F.col("doc"), "transactionData", "paymentInstruments"))
-    valid = docs.select(
-        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
-    )
-    items = as_array(node(F.col("doc"), "$.data.transactionData"))
-    counts = F.filter(
-        F.transform(items, lambda e: as_type(node(e, "$.paymentInstruments[0].count"), "bigint")), lambda v: v.isNotNull()
-    )
-    amounts = F.filter(
-        F.transform(items, lambda e: as_type(node(e, "$.paymentInstruments[0].amount"), "double")),
-        lambda v: v.isNotNull(),
+    item = lambda e, name: node(e, f"$.{metric_key}[0].{name}")
+    rows = F.transform(
+        as_array(node(F.col("doc"), f"$.data.{list_key}")),
+        lambda e: F.struct(
+            as_type(node(e, "$.name"), "string").alias("transaction_type"),
+            as_type(item(e, "count"), "bigint").alias("transaction_count"),
+            as_type(item(e, "amount"), "double").alias("transaction_amount"),
+        ),
     )
-    return valid.select(
-        "path",
-        "modified_at",
-        "state",
-        "year",
-        "quarter",
-        F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, v: a + v).alias("tx"),
-        F.size(counts).cast("bigint").alias("n_tx"),
-        F.aggregate(amounts, F.lit(0.0), lambda a, v: a + v).alias("amt"),
-        F.size(amounts).cast("bigint").alias("n_amt"),
-        F.size(items).cast("bigint").alias("n_rows"),
+    problem = rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key))
+    return with_document(deliveries).select(
+        "path", "modified_at", "state", "year", "quarter", problem.alias("problem"), rows.alias("rows")
     )
 
 
-def state_period_deltas(contributions: DataFrame) -> DataFrame:
-    """Signed changes to per-(state, quarter) totals from newer deliveries only."""
-    return contributions.groupBy("path").applyInPandasWithState(
-        _newer_versions,
-        outputStructType=f"path STRING, sign INT, {_CONTRIB_FIELDS}",
-        stateStructType=_CONTRIB_FIELDS,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def _stored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"{VERSION_SCHEMA}, batch_id LONG").parquet(f"{folder}/versions")
 
 
-def run_state_period_totals(
+def run_latest_rows(
     spark: SparkSession,
     source: str,
     prefix: str,
     folder: str,
+    list_key: str = "hoverDataList",
+    metric_key: str = "metric",
     max_files_per_trigger: int | None = None,
     base_path: str | None = None,
 ) -> DataFrame:
-    """Run the totals stream over everything available under ``source`` and return the totals.
+    """Extract list-of-metrics rows as files land; a newer delivery replaces all rows of its path.
 
-    ``folder`` holds the checkpoint and the per-batch output; running again
-    with the same folder resumes where the previous run stopped.
+    Each run processes the deliveries not yet seen (``availableNow``) and
+    stops. The checkpoint in ``folder`` records what was processed, so runs can
+    be repeated or resumed after a stop without loss or double counting. Returns
+    the current rows.
     """
-    deltas = state_period_deltas(
-        transaction_contributions(delivery_stream(spark, source, max_files_per_trigger, base_path), prefix)
-    )
-    signed = [(F.col("sign") * F.col(c)).alias(c) for c in ("tx", "n_tx", "amt", "n_amt", "n_rows")]
+    deliveries = state_tree_files(delivery_stream(spark, source, max_files_per_trigger, base_path), prefix)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select("state", "year", "quarter", *signed)
-            .groupBy("state", "year", "quarter")
-            .agg(*[F.sum(c).alias(c) for c in ("tx", "n_tx", "amt", "n_amt", "n_rows")])
-            .write.mode("overwrite")
-            .parquet(f"{folder}/deltas/batch_id={batch_id}")
-        )
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            earlier = _stored_versions(batch.sparkSession, folder).where(
+                (F.col("batch_id") >= batch_id - MERGE_EVERY) & (F.col("batch_id") < batch_id)
+            )
+            batch = batch.unionByName(earlier.drop("batch_id"))
+        # a batch that runs again after a failure adds versions that are there already, which readers take once
+        current_versions(batch).write.mode("append").parquet(f"{folder}/versions/batch_id={batch_id}")
 
     query = (
-        deltas.writeStream.foreachBatch(write_batch)
+        delivered_rows(deliveries, list_key, metric_key)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return state_period_totals(spark, folder)
-
-
-def state_period_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Current totals per state and quarter: the sum of all applied deltas."""
-    deltas = spark.read.parquet(f"{folder}/deltas")
-    totals = deltas.groupBy("state", "year", "quarter").agg(
-        *[F.sum(c).alias(c) for c in ("tx", "n_tx", "amt", "n_amt", "n_rows")]
-    )
-    return totals.where(F.col("n_rows") > 0).select(
-        "state",
-        "year",
-        "quarter",
-        F.when(F.col("n_tx") > 0, F.col("tx")).alias("transactions"),
-        F.when(F.col("n_amt") > 0, F.col("amt")).alias("amount"),
-    )
+    return applied_rows(spark, folder)
 
 
-def _newest_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per path: emit this batch's newest delivery when it is newer than the one applied."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[[rows["modified_at"].idxmax()]]
-    when = newest["modified_at"].iloc[0]
-    if state.exists and when <= state.get[0]:
-        return
-    state.update((when,))
-    yield newest
+def applied_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows: for each path, the rows of its newest version. Fails if that version is malformed."""
+    versions = _stored_versions(spark, folder)
+    last = versions.agg(F.max("batch_id")).first()[0] or 0
+    newest = current_versions(versions.where(F.col("batch_id") >= last - last % MERGE_EVERY))
+    rows = checked(F.col("rows"), F.col("problem"), F.col("path"))
+    return newest.select("state", "year", "quarter", F.inline(rows))
 
 
-def run_latest_rows(
+def run_state_period_totals(
     spark: SparkSession,
     source: str,
     prefix: str,
     folder: str,
-    list_key: str = "hoverDataList",
-    metric_key: str = "metric",
     max_files_per_trigger: int | None = None,
     base_path: str | None = None,
 ) -> DataFrame:
-    """Extract list-of-metrics rows as files land; a newer delivery replaces all rows of its path.
+    """Totals per state and quarter over everything delivered under ``source`` so far.
 
-    Each run processes the deliveries not yet seen (``availableNow``) and
-    stops; the checkpoint in ``folder`` records what was processed and the
-    newest version applied per path, so runs can be repeated or resumed
-    after a stop without loss or double counting. Returns the current rows.
+    A newer delivery replaces its file's whole contribution. Running again with
+    the same ``folder`` resumes where the previous run stopped.
     """
-    deliveries = state_tree_files(delivery_stream(spark, source, max_files_per_trigger, base_path), prefix)
-    docs = with_document(deliveries)
-    problem = rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key))
-    valid = docs.select(
-        "path", "state", "year", "quarter", "modified_at", checked(F.col("doc"), problem, F.col("path")).alias("doc")
-    )
-
-    def first(e):
-        return node(e, f"$.{metric_key}[0]")
-
-    rows = F.transform(
-        as_array(node(F.col("doc"), f"$.data.{list_key}")),
-        lambda e: F.struct(
-            as_type(node(e, "$.name"), "string").alias("transaction_type"),
-            as_type(node(first(e), "$.count"), "bigint").alias("transaction_count"),
-            as_type(node(first(e), "$.amount"), "double").alias("transaction_amount"),
-        ),
+    rows = run_latest_rows(
+        spark, source, prefix, folder, "transactionData", "paymentInstruments", max_files_per_trigger, base_path
     )
-    payload = valid.select("path", "modified_at", "state", "year", "quarter", F.to_json(rows).alias("rows"))
-    newer = payload.groupBy("path").applyInPandasWithState(
-        _newest_delivery,
-        outputStructType="path STRING, modified_at TIMESTAMP, state STRING, year INT, quarter INT, rows STRING",
-        stateStructType="modified_at TIMESTAMP",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/versions/batch_id={batch_id}")
-
-    query = (
-        newer.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return applied_rows(spark, folder)
-
-
-_ROWS = "array<struct<transaction_type: string, transaction_count: bigint, transaction_amount: double>>"
-
-
-def applied_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows: for each path, the rows of its newest applied version."""
-    versions = spark.read.parquet(f"{folder}/versions")
-    newest = versions.groupBy("path").agg(
-        F.max_by(F.struct("state", "year", "quarter", "rows"), "modified_at").alias("v")
+    return rows.groupBy("state", "year", "quarter").agg(
+        F.sum("transaction_count").alias("transactions"), F.sum("transaction_amount").alias("amount")
     )
-    return newest.select("v.state", "v.year", "v.quarter", F.inline(F.from_json("v.rows", _ROWS)))
 
 
 def bad_delivery_alerts(deliveries: DataFrame) -> DataFrame:
@@ -279,7 +169,7 @@ def run_bad_file_alerts(
     alerts = bad_delivery_alerts(stream).dropDuplicates(["path", "modified_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{folder}/alerts/batch_id={batch_id}")
 
     query = (
         alerts.writeStream.foreachBatch(write_batch)
@@ -290,4 +180,4 @@ def run_bad_file_alerts(
     query.awaitTermination()
     return spark.read.schema("path STRING, modified_at TIMESTAMP, reason STRING, batch_id INT").parquet(
         f"{folder}/alerts"
-    ).select("path", "modified_at", "reason")
+    ).select("path", "modified_at", "reason").dropDuplicates(["path", "modified_at"])
