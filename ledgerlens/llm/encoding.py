@@ -8,10 +8,9 @@ which makes this many times faster than encoding every text anew, with equal ids
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import cache
-from string import punctuation
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,10 @@ import pyarrow.compute as pc
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space inside or at the end of a longer run of white space begins no piece; texts with one are encoded whole.
 RUN = SPACE + " (?:" + SPACE + r"|\z)"
-#: Text bytes handled at a time, and words remembered between batches.
-SLICE_BYTES, MOST_WORDS = 4_000_000, 400_000
-
-
-def byte_alphabet() -> dict[int, str]:
-    """The printable character by which byte-level BPE writes each byte."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+#: White space at the edge of a word, or no word at all.
+EDGE = "^" + SPACE + "|" + SPACE + r"\z|^\z"
+#: Text bytes handled at a time, words remembered between batches, and words handed to the tokenizer in one call.
+SLICE_BYTES, MOST_WORDS, TOGETHER = 4_000_000, 1_000_000, 20_000
 
 
 class TextEncoder:
@@ -39,55 +33,68 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
         self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer) and self.tokenizer.normalizer is None
-        self.letters = byte_alphabet()
-        self.words: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {}
-
-    def _piece(self, text: str) -> bytes:
-        """Ids of one piece as little-endian 32-bit integers."""
-        written = text.encode("utf-8").decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``. Letters are one piece, and so is the punctuation behind them."""
-        if word.isalpha():
-            found = self.words[word] = self._piece(" " + word)
-            return found
-        stem = word.rstrip(punctuation)
-        if not stem.isalpha():
-            return self._text(" " + word)
-        end = word[len(stem) :]
-        if end not in self.endings:
-            self.endings[end] = self._piece(end)
-        return (self.words.get(stem) or self._word(stem)) + self.endings[end]
-
-    def _text(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.id_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.id_bytes[number] = len(token)  # byte-level vocabularies write every byte as one character
+        self._forget()
+
+    def _forget(self) -> None:
+        """Drop the remembered words with the place and number of their ids in the pool."""
+        self.words, self.pool = pa.array([], pa.string()), np.zeros(0, "<u4")
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each text, each encoded by itself, and all ids in a row."""
+        found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.array(list(chain.from_iterable(found)), "<u4")
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a space before each, encoded as one text. The bytes of the ids tell where a word ends."""
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+        for at in range(0, len(words), TOGETHER):
+            some = words.slice(at, TOGETHER).to_pylist()
+            ids.append(np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4"))
+            ends = np.cumsum(pc.binary_length(words.slice(at, TOGETHER)).to_numpy() + 1)
+            sizes.append(np.diff(np.searchsorted(np.cumsum(self.id_bytes[ids[-1]]), ends) + 1, prepend=0))
+        return np.concatenate(sizes), np.concatenate(ids)
+
+    def _remembered(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the remembered ones, which take in the new."""
+        if len(self.words) > MOST_WORDS:
+            self._forget()
+        places = pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)
+        places = np.nan_to_num(places, nan=-1).astype(np.int64)
+        missing = np.flatnonzero(places < 0)
+        # white space at a word's edge could join that of the next word
+        bare = pc.match_substring_regex(words.take(pa.array(missing)), EDGE).to_numpy(zero_copy_only=False)
+        for some, add in ((missing[~bare], self._joined), (missing[bare], lambda odd: self._each([" " + w for w in odd.to_pylist()]))):
+            new = words.take(pa.array(some))
+            sizes, ids = add(new)
+            places[some] = np.arange(len(self.words), len(self.words) + len(new))
+            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+            self.words, self.sizes = pa.concat_arrays([self.words, new]), np.concatenate([self.sizes, sizes])
+            self.pool = np.concatenate([self.pool, ids])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and the ids of all texts in a row. Null counts as empty."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, RUN).to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
-        words = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
+        if not len(texts):
+            return np.zeros(0, np.int64), np.zeros(0, "<u4")
+        whole = pc.match_substring_regex(texts, RUN) if self.by_word else pa.array(np.ones(len(texts), bool))
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
-        coded = words.flatten().dictionary_encode()
-        codes, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        for remembered in (self.words, self.endings):
-            if len(remembered) > MOST_WORDS:
-                remembered.clear()
-        known = self.words.get
-        table = [known(w) or self._word(w) for w in distinct]
-        for i, (odd, at) in enumerate(zip(whole.tolist(), first.tolist())):
-            table.append(self._text(texts[i].as_py() if odd else distinct[codes[at]]))
-        codes[first] = np.arange(len(distinct), len(table))
-        sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
-        ids, starts = np.frombuffer(b"".join(table), dtype="<u4"), np.cumsum(sizes) - sizes
-        counts = sizes[codes]
+        flat = words.flatten()
+        # no space stands before a text's first word
+        opening, opening_ids = self._each(pc.if_else(whole, texts, flat.take(pa.array(first))).to_pylist())
+        coded = flat.dictionary_encode()
+        places = self._remembered(coded.dictionary)[coded.indices.to_numpy()]
+        counts, starts = self.sizes[places], self.starts[places]
+        counts[first], starts[first] = opening, len(self.pool) + np.cumsum(opening) - opening
         ends = np.cumsum(counts)
-        places = np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-        return np.add.reduceat(counts, first) if len(first) else counts, ids[places]
+        at = np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1])
+        return np.add.reduceat(counts, first), np.concatenate([self.pool, opening_ids])[at]
 
 
 @cache
