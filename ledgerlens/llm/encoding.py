@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,48 +34,56 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer) and self.tokenizer.normalizer is None
+        if self.by_word:  # words are remembered here, and most new ones come once
+            self.tokenizer.model._resize_cache(0)
         self.id_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.id_bytes[number] = len(token)  # byte-level vocabularies write every byte as one character
         self._forget()
 
     def _forget(self) -> None:
-        """Drop the remembered words with the place and number of their ids in the pool."""
-        self.words, self.pool = pa.array([], pa.string()), np.zeros(0, "<u4")
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Drop the remembered words, each with its number, and the place and number of its ids in the pool."""
+        self.words: dict[str, int] = {}
+        self.pool, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, each encoded by itself, and all ids in a row."""
         found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-        return np.fromiter(map(len, found), np.int64, len(found)), np.array(list(chain.from_iterable(found)), "<u4")
+        return np.fromiter(map(len, found), np.int32, len(found)), np.array(list(chain.from_iterable(found)), "<u4")
 
-    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words with a space before each, encoded as one text. The bytes of the ids tell where a word ends."""
-        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+    def _joined(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of so many bytes with a space before each, encoded as one text. The bytes of the ids tell where a word ends."""
+        sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, "<u4")]
         for at in range(0, len(words), TOGETHER):
-            some = words.slice(at, TOGETHER).to_pylist()
-            ids.append(np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4"))
-            ends = np.cumsum(pc.binary_length(words.slice(at, TOGETHER)).to_numpy() + 1)
-            sizes.append(np.diff(np.searchsorted(np.cumsum(self.id_bytes[ids[-1]]), ends) + 1, prepend=0))
+            text = " " + " ".join(words[at : at + TOGETHER])
+            ids.append(np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+            ends = np.cumsum(lengths[at : at + TOGETHER] + 1)
+            sizes.append(np.diff(np.searchsorted(np.cumsum(self.id_bytes[ids[-1]]), ends) + 1, prepend=0).astype(np.int32))
         return np.concatenate(sizes), np.concatenate(ids)
 
     def _remembered(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word among the remembered ones, which take in the new."""
+        """The number of each distinct word among the remembered ones, which take in the new."""
         if len(self.words) > MOST_WORDS:
             self._forget()
-        places = pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)
-        places = np.nan_to_num(places, nan=-1).astype(np.int64)
-        missing = np.flatnonzero(places < 0)
+        # no word holds a space, so one joined string gives all of them to Python at once
+        names = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py().split(" ")
+        numbers = np.fromiter(map(self.words.get, names, repeat(-1)), np.int32, len(names))
+        missing = np.flatnonzero(numbers < 0)
+        new = words.take(pa.array(missing))
+        lengths = pc.binary_length(new).to_numpy(zero_copy_only=False)
         # white space at a word's edge could join that of the next word
-        bare = pc.match_substring_regex(words.take(pa.array(missing)), EDGE).to_numpy(zero_copy_only=False)
-        for some, add in ((missing[~bare], self._joined), (missing[bare], lambda odd: self._each([" " + w for w in odd.to_pylist()]))):
-            new = words.take(pa.array(some))
-            sizes, ids = add(new)
-            places[some] = np.arange(len(self.words), len(self.words) + len(new))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
-            self.words, self.sizes = pa.concat_arrays([self.words, new]), np.concatenate([self.sizes, sizes])
-            self.pool = np.concatenate([self.pool, ids])
-        return places
+        alone = pc.match_substring_regex(new, EDGE).to_numpy(zero_copy_only=False)
+        for some, encode in (
+            (missing[~alone], lambda found: self._joined(found, lengths[~alone])),
+            (missing[alone], lambda found: self._each([" " + word for word in found])),
+        ):
+            found = [names[i] for i in some.tolist()]
+            sizes, ids = encode(found)
+            numbers[some] = np.arange(len(self.words), len(self.words) + len(found))
+            self.words.update(zip(found, numbers[some].tolist()))
+            self.starts = np.concatenate([self.starts, (len(self.pool) + np.cumsum(sizes) - sizes).astype(np.int32)])
+            self.sizes, self.pool = np.concatenate([self.sizes, sizes]), np.concatenate([self.pool, ids])
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and the ids of all texts in a row. Null counts as empty."""
@@ -92,9 +100,10 @@ class TextEncoder:
         places = self._remembered(coded.dictionary)[coded.indices.to_numpy()]
         counts, starts = self.sizes[places], self.starts[places]
         counts[first], starts[first] = opening, len(self.pool) + np.cumsum(opening) - opening
-        ends = np.cumsum(counts)
-        at = np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1])
-        return np.add.reduceat(counts, first), np.concatenate([self.pool, opening_ids])[at]
+        ends = np.cumsum(counts, dtype=np.int32)
+        at = np.repeat(starts - (ends - counts), counts)
+        at += np.arange(ends[-1], dtype=np.int32)
+        return np.add.reduceat(counts, first, dtype=np.int64), np.concatenate([self.pool, opening_ids])[at]
 
 
 @cache
