@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.operators import regions
 from ledgerlens.plans import quality, reports
+
 TRANS = "state STRING, year INT, quarter INT, transaction_type STRING, transaction_count BIGINT"
 
 
