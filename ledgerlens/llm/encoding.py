@@ -21,8 +21,8 @@ SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x
 RUN = SPACE + " (?:" + SPACE + r"|\z)"
 #: White space at the edge of a word, or no word at all.
 EDGE = "^" + SPACE + "|" + SPACE + r"\z|^\z"
-#: Text bytes handled at a time, words remembered between batches, and words handed to the tokenizer in one call.
-SLICE_BYTES, MOST_WORDS, TOGETHER = 4_000_000, 1_000_000, 20_000
+#: Text bytes handled at a time, words and their ids remembered between batches, and words handed to the tokenizer in one call.
+SLICE_BYTES, MOST_WORDS, MOST_IDS, TOGETHER = 4_000_000, 1_000_000, 8_000_000, 20_000
 
 
 class TextEncoder:
@@ -63,7 +63,7 @@ class TextEncoder:
 
     def _remembered(self, words: pa.Array) -> np.ndarray:
         """The number of each distinct word among the remembered ones, which take in the new."""
-        if len(self.words) > MOST_WORDS:
+        if len(self.words) > MOST_WORDS or len(self.pool) > MOST_IDS:
             self._forget()
         # no word holds a space, so one joined string gives all of them to Python at once
         names = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py().split(" ")
