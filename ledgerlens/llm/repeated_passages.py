@@ -15,12 +15,15 @@ all repeats meet at equal anchors, one for about 150 bytes of text.
    leading bytes stay in one range, so no match crosses a boundary.
 3. Each range sorts the strings of its contexts and marks those that have an
    equal neighbour.
+
+A line that many documents share gives its anchors a context in each of them.
+The strings of such crowded anchors are dealt out by their own hashes instead,
+so that no task holds all contexts of one anchor.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.encoding import slices
-from ledgerlens.llm.hashing import HASHED_BYTES, running_hash, span_hash, text_bytes
+from ledgerlens.llm.hashing import HASHED_BYTES, mix, running_hash, span_hash, text_bytes
 from ledgerlens.llm.near_dedup import stored
 
 #: Bytes of an anchor, bits of the position in a packed minimum, context bytes sorted at a time.
 GRAM, PLACE_BITS, SORT_BYTES = 100, 28, 4_000_000
+#: Contexts from which on an anchor is crowded, crowded contexts cut into strings at a time, their strings compared at a time.
+CROWD, CUT_CONTEXTS, PART_STRINGS = 500, 4_000, 100_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,27 +72,49 @@ def anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return text, first - bounds[text], last - bounds[text], grams[place[new]].view(np.int64), context.view(np.int64)
 
 
-def repeated_strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Among the strings of ``length`` bytes in several contexts, those with an equal one: context index and start in it."""
-    counts = np.diff(bounds) - length + 1
-    context = np.repeat(np.arange(len(counts)), counts)
-    start = np.arange(len(context)) - (np.cumsum(counts) - counts)[context]
-    at = bounds[context] + start
-    key = span_hash(running_hash(data), at, at + length)
+def with_equal(key: np.ndarray) -> np.ndarray:
+    """Places of the values that occur more than once, ascending."""
     order = np.argsort(key, kind="stable")
     equal = np.zeros(len(order), bool)
     equal[1:] = key[order][1:] == key[order][:-1]
     equal[:-1] |= equal[1:]
-    chosen = np.sort(order[equal])
-    return context[chosen], start[chosen]
+    return np.sort(order[equal])
 
 
-def runs(context: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Stretches of consecutive starts: (context, first, last)."""
-    if len(start):
-        cut = np.flatnonzero((np.diff(context) != 0) | (np.diff(start) != 1)) + 1
-        begin, end = np.append(0, cut), np.append(cut, len(start)) - 1
-        yield from zip(context[begin].tolist(), start[begin].tolist(), start[end].tolist())
+def context_strings(contexts: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
+    """All strings of ``length`` bytes in contexts (gram, context, bytes): hash, gram, context and start in it."""
+    sizes = np.array([len(c[2]) for c in contexts])
+    counts = sizes - length + 1
+    context = np.repeat(np.arange(len(counts)), counts)
+    start = np.arange(len(context)) - (np.cumsum(counts) - counts)[context]
+    at = (np.cumsum(sizes) - sizes)[context] + start
+    key = span_hash(running_hash(np.frombuffer(b"".join(c[2] for c in contexts), np.uint8)), at, at + length)
+    gram, name = (np.array([c[i] for c in contexts], np.int64)[context] for i in (0, 1))
+    return key.view(np.int64), gram, name, start
+
+
+def dealt_strings(contexts: list[tuple[int, int, bytes]], length: int, parts: int) -> pa.RecordBatch:
+    """The strings of crowded contexts, packed by part; equal strings get into one part, whose number stands spread as ``gram``."""
+    table = np.column_stack(context_strings(contexts, length))
+    part = table[:, 0].view(np.uint64) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    table, (found, first) = table[order], np.unique(part[order], return_index=True)
+    packed = [rows.tobytes() for rows in np.split(table, first[1:])]
+    columns = [pa.array(mix(found + np.uint64(1)).view(np.int64)), pa.nulls(len(found), pa.int64()), pa.array(packed, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["gram", "context", "bytes"])
+
+
+def runs(gram: np.ndarray, context: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Stretches of consecutive starts, listed by context; the rows of a context stand together, in order."""
+    new = np.ones(len(start), bool)
+    new[1:] = (context[1:] != context[:-1]) | (gram[1:] != gram[:-1])
+    cut = new.copy()
+    cut[1:] |= np.diff(start) != 1
+    begin, new = np.flatnonzero(cut), np.flatnonzero(new)
+    end = np.append(begin, len(start))[1:] - 1
+    stretches = pa.StructArray.from_arrays([pa.array(start[begin]), pa.array(start[end])], names=["from", "to"])
+    bounds = pa.array(np.searchsorted(begin, np.append(new, len(start))).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(gram[new]), pa.array(context[new]), pa.ListArray.from_arrays(bounds, stretches)], names=["gram", "context", "parts"])
 
 
 def removed(size: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -116,49 +143,61 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     found = stored(docs.mapInArrow(find, "id long, tie long, first long, last long, gram long, context long"), "passage-anchors")
     kinds = found.groupBy("gram", "context").agg(F.count("*").alias("m"), F.min(F.struct("id", "tie", "first", "last")).alias("one"))
     kinds = kinds.checkpoint()
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("k")).filter("k > 1").select(F.col("gram").alias("g"))
+    mixed = kinds.groupBy(F.col("gram").alias("g")).agg(F.count("*").alias("k")).filter("k > 1").checkpoint()
+    crowded = mixed.filter(F.col("k") > CROWD).agg(F.sum("k")).first()[0] or 0
+    parts = 1 + crowded * length // PART_STRINGS
     sent = kinds.join(mixed, F.col("gram") == F.col("g")).groupBy(F.col("one.id").alias("i"), F.col("one.tie").alias("t")).agg(
-        F.collect_list(F.struct("one.first", "one.last", "gram", "context")).alias("wanted")
+        F.collect_list(F.struct("one.first", "one.last", "gram", "context", (F.col("k") > CROWD).alias("crowded"))).alias("wanted")
     )
 
     def send(batches):
+        held = []
         for batch in batches:
             for text, wanted in zip(batch["text"], batch["wanted"].to_pylist()):
-                raw = text.as_buffer().to_pybytes()
-                rows = [(w["gram"], w["context"], raw[w["first"] : w["last"] + length]) for w in wanted]
-                columns = list(zip(*rows))
+                raw, rows = text.as_buffer().to_pybytes(), []
+                for w in wanted:
+                    (held if w["crowded"] else rows).append((w["gram"], w["context"], raw[w["first"] : w["last"] + length]))
+                    if len(held) == CUT_CONTEXTS:
+                        yield dealt_strings(held, length, parts)
+                        held = []
+                columns = list(zip(*rows)) or [()] * 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary())], names=["gram", "context", "bytes"]
                 )
+        if held:
+            yield dealt_strings(held, length, parts)
 
     # the hash of an anchor stands for the bytes that follow it: equal bytes, equal hash, one range
     contexts = docs.join(sent, F.col("id").eqNullSafe(F.col("i")) & (F.col("tie") == F.col("t"))).select("text", "wanted")
     contexts = contexts.mapInArrow(send, "gram long, context long, bytes binary").repartitionByRange("gram").sortWithinPartitions("gram")
 
     def compare(batches):
-        held: list[tuple[int, int, bytes]] = []
+        held: list[tuple[int, int | None, bytes]] = []
 
         def result():
-            data = np.frombuffer(b"".join(h[2] for h in held), np.uint8)
-            bounds = np.concatenate([[0], np.cumsum([len(h[2]) for h in held])]).astype(np.int64)
-            rows = [(held[c][0], held[c][1], a, b) for c, a, b in runs(*repeated_strings(data, bounds, length))]
-            columns = list(zip(*rows)) or [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["gram", "context", "from", "to"])
+            whole, packed = [h for h in held if h[1] is not None], b"".join(h[2] for h in held if h[1] is None)
+            if whole:
+                key, *names = context_strings(whole, length)
+                chosen = with_equal(key)
+                yield runs(*(n[chosen] for n in names))
+            if packed:
+                table = np.frombuffer(packed, np.int64).reshape(-1, 4)
+                names = table[with_equal(table[:, 0]), 1:].T
+                yield runs(*names[:, np.lexsort(names[::-1])])
 
         size = 0
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("gram", "context", "bytes"))):
                 if size > SORT_BYTES and row[0] != held[-1][0]:
-                    yield result()
+                    yield from result()
                     held.clear()
                     size = 0
                 held.append(row)
                 size += len(row[2])
-        if held:
-            yield result()
+        yield from result()
 
-    partly = contexts.mapInArrow(compare, "gram long, context long, from long, to long")
-    partly = partly.groupBy("gram", "context").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+    partly = contexts.mapInArrow(compare, "gram long, context long, parts array<struct<from:long,to:long>>")
+    partly = partly.groupBy("gram", "context").agg(F.flatten(F.collect_list("parts")).alias("parts"))
     marks = kinds.filter("m > 1").select("gram", "context", F.lit(None).cast("array<struct<from:long,to:long>>").alias("parts"))
     once = kinds.filter("m = 1").select("gram", "context")
     marks = marks.unionByName(partly.join(once, ["gram", "context"], "left_semi"))

@@ -122,6 +122,24 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_line_shared_by_many_documents(spark, monkeypatch):
+    """A line with other text around it in each document, some of which share more: right results, and no task holds all its contexts."""
+    rng, most = np.random.default_rng(5), 300_000
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line, more = noise(250), noise(400)
+    made_up = [(i, noise(500) + line + (more[: i % 400] if i % 4 == 0 else "") + noise(500), None) for i in range(1_500)]
+
+    def limited(contexts, length):
+        assert sum(len(c[2]) for c in contexts) <= most
+        return context_strings(contexts, length)
+
+    context_strings = repeated_passages.context_strings
+    table = spark.createDataFrame(made_up, "doc_id long, text string, source string").repartition(12).checkpoint()
+    for name, value in {"context_strings": limited, "SORT_BYTES": 100_000, "CROWD": 100, "CUT_CONTEXTS": 200, "PART_STRINGS": 20_000}.items():
+        monkeypatch.setattr(repeated_passages, name, value)
+    test_repeated_passages(table, made_up, table.limit(0))
+
+
 def encode_all(rows, end_id):
     from tokenizers import Tokenizer
 
