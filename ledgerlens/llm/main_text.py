@@ -4,7 +4,8 @@ A page is read as a sequence of text blocks and tags. Words score positive,
 more so in elements that mostly hold articles; tags score negative. One linear
 scan finds the contiguous stretch with the largest sum. The stretch then grows
 to the element that encloses it, and blocks that are boilerplate by their own
-element (menus, adverts, forms, comments) are left out.
+element (menus, adverts, forms, comments) are left out. An element that holds
+the article is no boilerplate, whatever its name or class says.
 
 The weights come from labelled pages: pages that mark their article with an
 ``article`` or ``main`` element show which elements hold its words.
@@ -30,6 +31,8 @@ TOKEN = re.compile(
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 NO_TEXT = set("nav aside footer form menu dialog head".split())
+#: Those of them that never hold the article, however long they are.
+NEVER_ARTICLE = set("nav aside footer menu".split())
 #: Words in the class, id or role of an element that holds no article text.
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|nav|navbar|navigation|"
@@ -40,12 +43,18 @@ ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)",
 ARTICLE = ("article", "main")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
+    """An element of the page; ``marked`` if its own name, class, id or role says that it holds no article text."""
+
     name: str
-    noise: bool
+    marked: bool
     parent: "Element | None" = None
 
+    @property
+    def noise(self) -> bool:
+        return any(e.marked for e in enclosing(self))
+
 
 @dataclass
 class Block:
@@ -100,8 +109,40 @@ def blocks(page: str) -> list[Block]:
                 while at.name == "p" or at.name == name:
                     at = at.parent
             marks = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(token[4] or ""))
-            at = Element(name, at.noise or name in NO_TEXT or bool(marks and NOISE.search(marks)), at)
-    return [b for b in found if b.text]
+            at = Element(name, name in NO_TEXT or bool(marks and NOISE.search(marks)), at)
+    found = [b for b in found if b.text]
+    unmark_article(found)
+    return found
+
+
+def unmark_article(found: list[Block]) -> None:
+    """Take the marks from elements around the article, such as a wrapper of class ``content-sidebar-wrap`` or a form around the page.
+
+    If all ``article`` and ``main`` elements are marked or in marked ones, the
+    one with the most words outside of links is the article. Also, a marked
+    element with more such words of its own than all unmarked text is none of
+    the page's extras. Words in a further marked element count for that one
+    alone, so a long list of comments stays what it is.
+    """
+    words = [(b.element, len(b.text.split()) - b.linked) for b in found]
+    articles = Counter()
+    for element, n in words:
+        for e in enclosing(element):
+            if e.name in ARTICLE:
+                articles[e] += n
+    plain = any(n and not e.noise for e, n in articles.items())
+    if articles and not plain:
+        for e in enclosing(max(articles, key=articles.get)):
+            e.marked = False
+    own = Counter()
+    for element, n in words:
+        own[next((e for e in enclosing(element) if e.marked), None)] += n
+    # beside a plain article only another article can be the text, not a long advert
+    able = [e for e in own if e and e.name not in NEVER_ARTICLE and (not plain or e.name in ARTICLE and not (e.parent and e.parent.noise))]
+    longest = max(able, key=own.get, default=None)
+    if longest and own[longest] > own[None]:
+        for e in enclosing(longest):
+            e.marked = False
 
 
 def is_page_header(element: Element) -> bool:

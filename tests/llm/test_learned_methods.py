@@ -38,6 +38,22 @@ def test_main_text_of_made_up_page(marks):
     assert main_text.main_text(PAGE.format(open=marks[0], close=marks[1]), main_text.Weights()) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="content-sidebar-wrap">{}</div>', "<form action=/>{}</form>", '<form><div class="has-sidebar sidebar">{}</div></form>'])
+@pytest.mark.parametrize("marks", [("<article>", "</article>"), ('<article class="post comments-open">', "</article>"), ("<div>", "</div>")])
+def test_main_text_in_marked_wrapper(wrapper, marks):
+    """Wrappers named after a sidebar, comments or a form around the whole page keep their article, and its extras stay out."""
+    page = PAGE.format(open=marks[0], close=marks[1])
+    head, body = page.split("<body>")
+    body = body.replace("<form>Your name <input></form>", "")
+    assert main_text.main_text(f"{head}<body>{wrapper.format(body)}", main_text.Weights()) == TEXT
+
+
+def test_main_text_beside_long_comments():
+    comments = "".join(f'<li class="comment"><article class="comment-body"><p>{"I disagree with this. " * 20}</p></article></li>' for _ in range(5))
+    page = PAGE.format(open='<article class="post">', close=f'</article><div id="comments"><ol>{comments}</ol></div>')
+    assert main_text.main_text(page, main_text.Weights()) == TEXT
+
+
 def test_main_text_of_pages(spark, data_dir):
     import re
 
