@@ -7,6 +7,9 @@ partitions. With known queue sizes, these deficit round-robin turns have a
 closed form: the first k queues together have given floor(j * length * share)
 tokens before sequence j. So each document is cut where it lies, from its
 place in its queue alone, and no tokens move between machines.
+
+Sources too small for a quota of their own share a queue, in which all of them
+advance together: documents stand in it by their relative place in their source.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.encoding import encoder, slices
 from ledgerlens.session import run_folder
 
+#: Stretches of a common queue that are ordered each for itself.
+STRETCHES = 4_096
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -57,11 +62,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def queue_shares(sizes: DataFrame, length: int) -> DataFrame:
-    """Each source's queue: (source, low, high, queue_start, total), from rows (source, tokens).
+    """Each source's queue: (source, tokens, low, high, total), from rows (source, tokens).
 
     ``low`` and ``high`` bound the queue among all tokens, laid queue after
     queue. Sources too small to give every sequence two tokens wait in one
-    common queue behind the smallest of the others.
+    common queue with the smallest of the others.
     """
     every, order = Window.partitionBy(), Window.orderBy(F.desc("tokens"), F.col("source").asc_nulls_last())
     sizes = sizes.withColumn("total", F.sum("tokens").over(every))
@@ -70,7 +75,25 @@ def queue_shares(sizes: DataFrame, length: int) -> DataFrame:
     placed = sizes.withColumn("queue", queue).withColumn("first", F.sum("tokens").over(order) - F.col("tokens"))
     own = Window.partitionBy("queue")
     low, high = F.min("first").over(own), F.max(F.col("first") + F.col("tokens")).over(own)
-    return placed.select("source", low.alias("low"), high.alias("high"), (F.col("first") - low).alias("queue_start"), "total")
+    return placed.select("source", "tokens", low.alias("low"), high.alias("high"), "total")
+
+
+def in_common_queues(rows: DataFrame) -> DataFrame:
+    """Rows of sources that share a queue, with ``first`` turned from the place in the source to that in the queue.
+
+    A document's relative place is the share of its source's tokens before it,
+    plus a part of its own share that depends on the source, so that sources of
+    one or few documents are spread over the queue as well.
+    """
+    shift = F.pmod(F.xxhash64("source"), F.lit(1_000_003)) / 1_000_003
+    rows = rows.withColumn("place", (F.col("first") + shift * F.col("n")) / F.col("tokens"))
+    rows = rows.withColumn("stretch", F.floor(F.col("place") * STRETCHES))
+    sizes = rows.groupBy("low", "stretch").agg(F.sum("n").alias("size"))
+    begin = F.sum("size").over(Window.partitionBy("low").orderBy("stretch")) - F.col("size")
+    begins = sizes.select(F.col("low").alias("l"), F.col("stretch").alias("st"), begin.alias("begin"))
+    order = Window.partitionBy("low", "stretch").orderBy("place", "source", "first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("upto", F.sum("n").over(order)).join(begins, (F.col("low") == F.col("l")) & (F.col("stretch") == F.col("st")))
+    return rows.withColumn("first", F.col("begin") + F.col("upto") - F.col("n"))
 
 
 def given(j: np.ndarray, upto: int, total: int, length: int) -> np.ndarray:
@@ -100,10 +123,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -
     spark = docs.sparkSession
     rows = encode_documents(docs, tokenizer, end_id)
     sums = rows.groupBy("source", "shard").agg(F.sum("n").alias("tokens")).checkpoint()
-    queues = queue_shares(sums.groupBy("source").agg(F.sum("tokens").alias("tokens")), length).withColumnRenamed("source", "s")
-    before = F.sum("tokens").over(Window.partitionBy("source").orderBy("shard")) - F.col("tokens") + F.col("queue_start")
+    queues = queue_shares(sums.groupBy("source").agg(F.sum("tokens").alias("tokens")), length).withColumnsRenamed({"source": "s", "tokens": "all"})
+    before = F.sum("tokens").over(Window.partitionBy("source").orderBy("shard")) - F.col("tokens")
     plan = sums.join(queues, F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("source").alias("s"), F.col("shard").alias("sh"), before.alias("shard_start"), "low", "high", "total"
+        F.col("source").alias("s"), F.col("shard").alias("sh"), before.alias("shard_start"), F.col("all").alias("tokens"), "low", "high", "total"
     )
     # written, so that Spark knows its size: a small plan is sent to every task, a large one is joined by shuffling
     path = run_folder(spark, "packing-plan")
@@ -123,5 +146,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -
                     column.extend(values)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[c.split()[0] for c in PIECES.split(", ")])
 
-    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("sh")))
-    return placed.select("doc_id", "n", (F.col("earlier") + F.col("shard_start")).alias("first"), "low", "high", "total", "ids").mapInArrow(pieces, PIECES)
+    def placed(plan: DataFrame) -> DataFrame:
+        found = rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("sh")))
+        return found.select("doc_id", "source", "n", (F.col("earlier") + F.col("shard_start")).alias("first"), "tokens", "low", "high", "total", "ids")
+
+    columns, common = ["doc_id", "n", "first", "low", "high", "total", "ids"], plan.filter("high - low > tokens")
+    queued = placed(plan.filter("high - low = tokens")).select(*columns)
+    if not common.isEmpty():
+        queued = queued.unionByName(in_common_queues(placed(common)).select(*columns))
+    return queued.mapInArrow(pieces, PIECES)

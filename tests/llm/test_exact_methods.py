@@ -196,6 +196,19 @@ def test_packing(docs, rows, empty):
     assert packing.pack(empty, TOKENIZER).count() == 0
 
 
+def test_packing_of_many_small_sources(spark):
+    """Sources too small for a quota advance together: each sequence mixes many, and each tenth of the sequences has its share of every source."""
+    made_up = [(600 * i + s, f"word {i} of {s} " * 3, f"s{s}") for s in range(600) for i in range(20)]
+    pieces = packing.pack(spark.createDataFrame(made_up, "doc_id long, text string, source string").repartition(5), TOKENIZER).collect()
+    last, sources, tenths = max(p.sequence_id for p in pieces), defaultdict(set), defaultdict(int)
+    for p in pieces:
+        sources[p.sequence_id].add(p.doc_id % 600)
+        tenths[p.doc_id % 600, 10 * p.sequence_id // (last + 1)] += p.length
+    assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
+    assert all(len(s) >= 20 for number, s in sources.items() if number < last)
+    assert len(tenths) == 6_000
+
+
 def test_mixing(docs, rows, empty):
     size = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t))
     sizes = defaultdict(int)
