@@ -9,7 +9,8 @@ results of all curves merge.
 
 The share of rows in such a window fixes the recall, at any table size. Vectors
 without cluster structure need the wide windows that are the default; clustered
-ones do with more ranges.
+ones do with more ranges. Small tables have fewer ranges, so that every window
+holds many times the vectors asked for, and the smallest are compared whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Rows of one range that a task compares at a time.
 PART_ROWS = 20_000
+#: Least entries of a range for each neighbour asked for.
+LEAST_ENTRIES = 20
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -58,8 +61,9 @@ class Curves:
         self.axes = [np.linalg.qr(rng.normal(size=(size, size)))[0][:, :dims] for _ in range(curves)]
         self.scale = [np.maximum((sample @ a).std(axis=0), 1e-9) for a in self.axes]
         self.shift = [rng.random(dims) / 2 for _ in range(curves)]
-        shares = np.arange(1, ranges) / ranges
-        self.bounds = [np.quantile(self.keys(sample, c), shares) for c in range(curves)]
+        # bounds are keys that occur, each once: no range between others is empty, also where many vectors share a key
+        places = np.arange(1, ranges) * len(sample) // ranges
+        self.bounds = [np.unique(np.sort(self.keys(sample, c))[places]) for c in range(curves)]
 
     def keys(self, unit: np.ndarray, curve: int) -> np.ndarray:
         """Keys of unit vectors on one curve; the grid spans 3.5 deviations to either side."""
@@ -104,8 +108,10 @@ def nearest(
     sample = np.array([r.v for r in entries.orderBy(F.xxhash64("entry")).limit(sample_rows).select("v").collect()])
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema)
+    size = entries.count()
+    ranges = max(1, min(ranges, size // (LEAST_ENTRIES * k)))
     index = Curves(sample / np.linalg.norm(sample, axis=1, keepdims=True), curves, ranges)
-    parts = max(1, -(-entries.count() // (ranges * PART_ROWS)))
+    parts = max(1, -(-size // (ranges * PART_ROWS)))
 
     def dealt(spread: int, every_part: bool):
         def deal(batches):

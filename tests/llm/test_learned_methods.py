@@ -96,3 +96,18 @@ def test_nearest_vectors(spark, data_dir):
     assert hits / (5 * len(found)) >= 0.9
     assert [v for v, _ in found[10_000_050]] == [10_000_004 + i for i in range(5)]
     assert neighbours.nearest(vectors.limit(0), lambda v: v % 50 == 0).count() == 0
+
+
+@pytest.mark.parametrize("distinct, copies", [(3, 1), (15, 1), (60, 1), (4, 50)])
+def test_nearest_of_few_vectors(spark, distinct, copies):
+    """Few distinct vectors are all compared: every result is that of brute force."""
+    x = np.random.default_rng(distinct).normal(size=(distinct, 16))
+    table = spark.createDataFrame([(i, x[i % distinct].tolist()) for i in range(distinct * copies)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, lambda v: v < 5, k=60 if copies > 1 else 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for query in range(min(5, distinct * copies)):
+        score = np.round(unit @ unit[query % distinct], 12)[np.arange(distinct * copies) % distinct]
+        best = [i for i in np.lexsort((np.arange(len(score)), -score)).tolist() if i != query]
+        assert found[query] == best[: 60 if copies > 1 else 5]
