@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, main_text, mixing, near_dedup, neighbours, packing, repeated_passages, token_store, toxicity
+from ledgerlens.llm import exact_dedup, main_text, mixing, near_dedup, neighbours, packing, repeated_passages, suffix_tree_scores, token_store, toxicity
 from ledgerlens.session import ensure_checkpoint_dir, run_folder
 
 #: The id that ends a document in the token files.
@@ -71,3 +71,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats passages of 400 bytes, and a digest of the rest."""
     return repeated_passages.without_repeats(table(spark, root, "documents")).drop("kept")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is, by a model of the documents outside the held-out seventh."""
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string")) % 7 == 2
+    scores = suffix_tree_scores.language_scores(table(spark, root, "documents"), lambda doc_id: ~held_out(doc_id))
+    return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
