@@ -62,6 +62,6 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_held_out_documents_score_above_their_base(spark, data_dir):
-    scores = model.language_scores(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), LEARNED).filter("not learned")
+    scores = model.language_scores(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"), LEARNED).filter("not learned")
     better, n, gain = scores.agg(F.count_if("score > base_score"), F.count("*"), F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()
     assert better >= 0.97 * n and gain > 0.2
