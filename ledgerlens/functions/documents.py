@@ -67,11 +67,6 @@ def node(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def is_absent(v: Column) -> Column:
-    """True when a key looked up with :func:`node` does not exist."""
-    return v.isNull()
-
-
 def is_null_or_absent(v: Column) -> Column:
     """True for an absent key and for an explicit JSON null."""
     return v.isNull() | F.is_variant_null(v)

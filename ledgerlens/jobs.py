@@ -9,12 +9,14 @@ folder inside the session's ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import extract as ex
 from ledgerlens.operators import regions
-from ledgerlens.plans import quality, reports
+from ledgerlens.plans import history, quality, reports
 from ledgerlens.session import job_folder, run_folder
 from ledgerlens.sources import scans, sinks
 from ledgerlens.streaming import deliveries
@@ -28,6 +30,8 @@ from ledgerlens.sources.landed import (
     USER,
     current_national,
     current_state_tree,
+    current_versions,
+    national_files,
     read_table,
     state_tree_files,
     tree_prefix,
@@ -41,6 +45,9 @@ DASHBOARD_YEAR = 2023
 DASHBOARD_QUARTER = 2
 DASHBOARD_CATEGORY = "merchant payments"
 
+# Deliveries from this moment on count as new when the stored report is refreshed.
+REFRESH_SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def _agg_docs(spark: SparkSession, root: str, subject: str, country: str = COUNTRY) -> DataFrame:
     return current_state_tree(spark, root, AGG_FILES, tree_prefix("aggregated", subject, country))
@@ -150,6 +157,11 @@ def national_top_list_churn(spark: SparkSession, root: str) -> DataFrame:
     return reports.national_top_list_churn(top_trans_table(spark, root), top_insur_table(spark, root))
 
 
+def state_postal_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction totals per postal code within each state."""
+    return reports.state_postal_codes(ex.extract_state_postal_codes(_top_state_docs(spark, root, TRANSACTION)))
+
+
 def market_expansion(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     """All-time totals and mean quarterly growth per state."""
     return reports.market_expansion(agg_trans_table(spark, root), ordered)
@@ -310,6 +322,11 @@ def unmapped_regions(spark: SparkSession, root: str) -> DataFrame:
     return regions.unmapped_regions(agg_trans_table(spark, root), region_key_lookup(spark, root))
 
 
+def region_key_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """States whose names are spelled most like those of unmapped regions."""
+    return regions.suggest_region_keys(region_key_lookup(spark, root), agg_trans_table(spark, root))
+
+
 # Scans.
 
 
@@ -496,13 +513,36 @@ def restated_state_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed documents with its types and its first and last quarter."""
+    files = [f.select("path", "modified_at", "content") for f in _documents(spark, root).values()]
+    return quality.document_field_history(files[0].unionByName(files[1]).unionByName(files[2]), COUNTRY)
+
+
+# Versions over time.
+
+
+def _agg_trans_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return state_tree_files(read_table(spark, root, AGG_FILES), tree_prefix("aggregated", TRANSACTION, COUNTRY))
+
+
 def agg_trans_history(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered version of the state transaction figures and when it was current, stored as a table."""
-    files = state_tree_files(read_table(spark, root, AGG_FILES), tree_prefix("aggregated", TRANSACTION, COUNTRY))
-    history = reports.delivery_history(deliveries.delivered_rows(files, "transactionData", "paymentInstruments"))
-    out = f"{run_folder(spark, 'agg_trans_history')}/history"
-    history.write.parquet(out)
-    return spark.read.schema(history.schema).parquet(out)
+    rows = deliveries.delivered_rows(_agg_trans_deliveries(spark, root), "transactionData", "paymentInstruments")
+    return write_table(spark, reports.delivery_history(rows), "agg_trans_history")
+
+
+def first_published_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth and trend of every quarter when it was first published, next to today's."""
+    return history.first_published_growth(agg_trans_history(spark, root))
+
+
+def refresh_transaction_dynamics(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Take the deliveries from ``since`` on into the stored report of the time before, and return the rows that changed."""
+    folder, files = run_folder(spark, "refresh_transaction_dynamics"), _agg_trans_deliveries(spark, root)
+    before = agg_trans_history(spark, root).where((F.col("valid_from") < since) & (F.col("valid_to").isNull() | (F.col("valid_to") >= since)))
+    history.store_report(spark, folder, reports.transaction_dynamics(before, ordered=False), files.where(F.col("modified_at") < since))
+    return history.refresh_report(spark, folder, files)
 
 
 # Statistics.
@@ -598,19 +638,48 @@ def extract_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish(spark, job_folder(spark, "extract_all_tables", root), stored_tables(spark, root), csv=True)
 
 
+def report_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables, extracted and stored once, all from one reading of the delivery logs.
+
+    Each log's files are listed once, so a delivery that lands meanwhile is in all tables or in none.
+    """
+    logs = {log: read_table(spark, root, log) for log in (AGG_FILES, MAP_FILES, TOP_FILES)}
+    of_states = lambda log, *tree: current_versions(state_tree_files(logs[log], tree_prefix(*tree, COUNTRY)))
+    made = {
+        "agg_trans": lambda: ex.extract_agg_trans(of_states(AGG_FILES, "aggregated", TRANSACTION)),
+        "agg_users": lambda: ex.extract_agg_users(of_states(AGG_FILES, "aggregated", USER)),
+        "map_insur": lambda: ex.extract_map_insur(of_states(MAP_FILES, "map", INSURANCE)),
+        "map_trans": lambda: ex.extract_map_trans(of_states(MAP_FILES, "map", TRANSACTION)),
+        "top_trans": lambda: ex.extract_top_trans(current_versions(national_files(logs[TOP_FILES], tree_prefix("top", TRANSACTION, COUNTRY)))),
+    }
+    return {name: write_table(spark, made[name](), name) for name in names}
+
+
 def publish_case_reports(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the five case-study reports in one run; all five replace the earlier ones or none does."""
+    tables = report_tables(spark, root, "agg_trans", "agg_users", "map_insur", "top_trans")
+    agg_trans = tables["agg_trans"]
     made = {
-        "transaction_dynamics": transaction_dynamics(spark, root, ordered=False),
-        "device_engagement": device_engagement(spark, root, ordered=False),
-        "insurance_penetration": insurance_penetration(spark, root, ordered=False),
-        "market_expansion": market_expansion(spark, root, ordered=False),
-        "state_district_totals": state_district_totals(spark, root),
+        "transaction_dynamics": reports.transaction_dynamics(agg_trans, ordered=False),
+        "device_engagement": reports.device_engagement(tables["agg_users"], ordered=False),
+        "insurance_penetration": reports.insurance_penetration(tables["map_insur"], agg_trans, ordered=False),
+        "market_expansion": reports.market_expansion(agg_trans, ordered=False),
+        "state_district_totals": reports.state_district_totals(agg_trans, tables["top_trans"]),
     }
     stored = sinks.publish(spark, job_folder(spark, "publish_case_reports", root), made)
     return stored.withColumnRenamed("table_name", "report_name")
 
 
+def publish_home_page(spark: SparkSession, root: str) -> DataFrame:
+    """Store the home page's figures for all quarters and categories, in an order that makes lookups read little."""
+    tables = report_tables(spark, root, "agg_trans", "map_trans", "top_trans")
+    page = reports.home_page(tables["agg_trans"], tables["map_trans"], tables["top_trans"])
+    order = ["year", "quarter", "panel", "transaction_type"]
+    folder = job_folder(spark, "publish_home_page", root)
+    sinks.publish(spark, folder, {"home_page": page.repartitionByRange(*order).sortWithinPartitions(*order)})
+    return sinks.published(spark, folder)["home_page"]
+
+
 # Streaming and incremental maintenance.
 
 

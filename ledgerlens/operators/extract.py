@@ -319,8 +319,8 @@ def stack_level_arrays(doc: Column, levels=TOP_LEVELS) -> Column:
     )
 
 
-def top_list_problem(doc: Column) -> Column:
-    """Why a national top-list document is rejected, or NULL."""
+def top_list_problem(doc: Column, levels=TOP_LEVELS) -> Column:
+    """Why a top-list document of metrics is rejected, or NULL. Only the lists of ``levels`` are checked."""
 
     def entry_bad(e: Column) -> Column:
         metric = node(e, "$.metric")
@@ -334,7 +334,7 @@ def top_list_problem(doc: Column) -> Column:
     any_bad = F.exists(
         F.flatten(
             F.filter(
-                F.transform(stack_level_arrays(doc), lambda lv: lv["items"]), lambda items: items.isNotNull()
+                F.transform(stack_level_arrays(doc, levels), lambda lv: lv["items"]), lambda items: items.isNotNull()
             )
         ),
         entry_bad,
@@ -346,22 +346,22 @@ def top_list_problem(doc: Column) -> Column:
     )
 
 
-def _top_entries(docs: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Explode every present level list into ``(category, pos, e)`` rows."""
-    levels = docs.select(*key_cols, F.inline(stack_level_arrays(F.col("doc"))))
-    return levels.select(*key_cols, "category", F.explode("items").alias("e"))
+def _top_entries(docs: DataFrame, key_cols: list[str], levels=TOP_LEVELS) -> DataFrame:
+    """Explode every present level list into ``(category, e)`` rows."""
+    lists = docs.select(*key_cols, F.inline(stack_level_arrays(F.col("doc"), levels)))
+    return lists.select(*key_cols, "category", F.explode("items").alias("e"))
 
 
-def _extract_top_metric(docs: DataFrame, count_col: str, amount_col: str) -> DataFrame:
-    parsed = with_document(docs)
-    valid = parsed.select(
-        "year", "quarter", checked(F.col("doc"), top_list_problem(F.col("doc")), F.col("path")).alias("doc")
+def _extract_top_metric(
+    docs: DataFrame, count_col: str, amount_col: str, levels=TOP_LEVELS, key_cols=("year", "quarter")
+) -> DataFrame:
+    valid = with_document(docs).select(
+        *key_cols, checked(F.col("doc"), top_list_problem(F.col("doc"), levels), F.col("path")).alias("doc")
     )
     e = F.col("e")
-    return _top_entries(valid, ["year", "quarter"]).select(
+    return _top_entries(valid, list(key_cols), levels).select(
         as_type(node(e, "$.entityName"), "string").alias("location"),
-        "year",
-        "quarter",
+        *key_cols,
         "category",
         as_type(node(e, "$.metric.count"), "bigint").alias(count_col),
         as_type(node(e, "$.metric.amount"), "double").alias(amount_col),
@@ -378,6 +378,14 @@ def extract_top_insur(docs: DataFrame) -> DataFrame:
     return _extract_top_metric(docs, "insurance_count", "insurance_amount")
 
 
+def extract_state_postal_codes(docs: DataFrame) -> DataFrame:
+    """Strict. The postal codes that per-state transaction top lists name, with their state.
+
+    The other lists of these documents are not read, so faults in them don't matter.
+    """
+    return _extract_top_metric(docs, "transaction_count", "transaction_amount", ("pincodes",), _STATE_KEYS)
+
+
 def extract_top_users(docs: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Stack the per-state user top lists into rows.
 

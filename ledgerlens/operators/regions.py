@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,44 @@ def unmapped_regions(states: DataFrame, keyed_features: DataFrame) -> DataFrame:
         "feature_index",
     )
     return no_feature.unionByName(no_data)
+
+
+def plain_name(name: Column) -> Column:
+    """A name reduced to lower-case letters and digits of any script, with single spaces between; ``&`` reads as 'and'."""
+    return F.trim(F.regexp_replace(F.replace(F.lower(name), F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{Nd}]+", " "))
+
+
+def suggest_region_keys(keyed_features: DataFrame, states: DataFrame, most: int = 2) -> DataFrame:
+    """For every region name without a state key, the states spelled most alike, at most ``most`` edits away.
+
+    Names are compared in their plain form. Of a state's name cut into one piece
+    more than the edits allowed, one piece is unharmed and stands in the region's
+    name, moved by no more places than there are edits. So only names that share
+    such a piece are compared. A region without a suggestion keeps one row with NULLs.
+    """
+    names = keyed_features.where("state_key IS NULL AND display_name IS NOT NULL").select("display_name").distinct()
+    names = names.withColumn("_name", plain_name(F.col("display_name")))
+    keys = states.where("state IS NOT NULL").select(F.col("state").alias("state_key")).distinct()
+    keys = keys.withColumn("_key", plain_name(F.col("state_key")))
+    pieces, numbers = most + 1, F.explode(F.sequence(F.lit(0), F.lit(most)))
+    begin = lambda length, i: F.floor(length * i / pieces)
+    size = lambda length, i: begin(length, i + 1) - begin(length, i)
+    cut = lambda text, at, length: F.substring(text, (at + 1).cast("int"), length.cast("int"))
+
+    length = F.char_length("_key")
+    left = keys.withColumn("_n", length).withColumn("_i", numbers).withColumn("_piece", cut(F.col("_key"), begin(length, F.col("_i")), size(length, F.col("_i"))))
+    own, n, i = F.char_length("_name"), F.col("_n"), F.col("_i")
+    right = (
+        names.withColumn("_n", F.explode(F.sequence(F.greatest(own - most, F.lit(0)), own + most)))
+        .withColumn("_i", numbers)
+        .withColumn("_at", F.explode(F.sequence(begin(n, i) - most, begin(n, i) + most)))
+        .where((F.col("_at") >= 0) & (F.col("_at") + size(n, i) <= own))
+        .select("display_name", "_name", "_n", "_i", cut(F.col("_name"), F.col("_at"), size(n, i)).alias("_piece"))
+        .distinct()
+    )
+    near = right.join(left, ["_n", "_i", "_piece"]).select("display_name", "state_key", F.levenshtein("_name", "_key", most).alias("distance"))
+    near = near.where("distance >= 0").distinct()
+    least = near.groupBy("display_name").agg(F.min("distance").alias("distance"))
+    return names.select("display_name").join(near.join(least, ["display_name", "distance"]), "display_name", "left").select(
+        "display_name", "state_key", "distance"
+    )

@@ -1,4 +1,4 @@
-"""Reusable relational steps: filters, projections, sums, joins, unions and top-k.
+"""Reusable relational steps: filters, projections, sums, unions and top-k.
 
 Every function maps DataFrames to a DataFrame and leaves physical planning to
 Catalyst. Key and measure columns are parameters, so the same steps run on
@@ -12,8 +12,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import percent_of
-
 
 def filter_period(df: DataFrame, year: int, quarter: int) -> DataFrame:
     """Rows of one ``(year, quarter)``; both are plain equalities that reach the scan."""
@@ -49,28 +47,6 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> D
     return df.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in measures.items()])
 
 
-def ratio_of_sums(df: DataFrame, keys: Sequence[str], num: str, den: str, out: str = "rate") -> DataFrame:
-    """Percentage of one group sum over another; NULL when the denominator is 0."""
-    return df.groupBy(*keys).agg(percent_of(F.sum(num), F.sum(den)).alias(out))
-
-
-def summarize_periods(
-    df: DataFrame, keys: Sequence[str], sums: Mapping[str, str], rate: str, rate_out: str
-) -> DataFrame:
-    """Second-level aggregate: sums of period totals and the plain mean of a rate (NULLs skipped)."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in sums.items()], F.avg(rate).alias(rate_out))
-
-
-def join_on_period(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("state", "year", "quarter")) -> DataFrame:
-    """Inner equi-join on the state and period keys (many-to-many)."""
-    return left.join(right, list(keys), "inner")
-
-
-def join_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-to-one inner join of two aggregates; NULL keys never match."""
-    return left.join(right, list(keys), "inner")
-
-
 def union_levels(frames: Iterable[DataFrame]) -> DataFrame:
     """``UNION ALL`` by column name; duplicates are kept."""
     frames = list(frames)

@@ -15,6 +15,7 @@ from ledgerlens.functions.documents import (
     node,
     parse_document,
 )
+from ledgerlens.functions.json_fields import fields_of_batches
 from ledgerlens.functions.metrics import growth_percent
 from ledgerlens.operators.extract import first_metric_rule, rule_reason, with_document
 from ledgerlens.sources.landed import current_versions, state_tree_files, version_counts
@@ -190,3 +191,24 @@ def restated_state_totals(files: DataFrame, prefix: str) -> DataFrame:
         "current_amount",
         growth_percent(F.col("current_amount"), F.col("first_amount")).alias("change_percentage"),
     )
+
+
+def document_field_history(files: DataFrame, country: str) -> DataFrame:
+    """Every field that the current documents of each tree carry, its types, and the first and last quarter with it.
+
+    ``tree`` is the folder above the quarters, or above the states. Unreadable
+    documents are skipped. The keys inside ``data.hoverData`` are districts and all read ``*``.
+    """
+    end = r"\Q" + f"country/{country}" + r"\E"
+    pattern = f"^(.*{end}|(.*{end}/state)/[^/]+)/([0-9]{{4}})/([0-9]+)\\.json$"
+    group = lambda i: F.regexp_extract("path", pattern, i)
+    documents = current_versions(files.where(F.col("path").rlike(pattern))).select(
+        F.coalesce(F.nullif(group(2), F.lit("")), group(1)).alias("tree"), group(3).cast("int").alias("year"), group(4).cast("int").alias("quarter"), "content"
+    )
+    run = fields_of_batches(frozenset(["data.hoverData"]))
+    found = documents.mapInArrow(run, "tree string, year int, quarter int, field string, json_type string")
+    period = F.struct("year", "quarter")
+    spans = found.groupBy("tree", "field", "json_type").agg(F.count("*").alias("files"), F.min(period).alias("first"), F.max(period).alias("last"))
+    return spans.select(
+        "tree", "field", "json_type", "files", *(F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in ("first", "last") for part in ("year", "quarter"))
+    )

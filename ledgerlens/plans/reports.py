@@ -576,6 +576,47 @@ def national_top_list_churn(top_trans: DataFrame, top_insur: DataFrame) -> DataF
     )
 
 
+def state_postal_codes(listed: DataFrame) -> DataFrame:
+    """Transaction totals per state and postal code, and in how many quarters the state's top list names the code."""
+    return listed.groupBy("state", F.col("location").alias("postal_code")).agg(
+        F.count_distinct("year", "quarter").alias("quarters_listed"),
+        F.sum("transaction_count").alias("total_transactions"),
+        F.sum("transaction_amount").alias("total_amount"),
+    )
+
+
+def home_page(agg_trans: DataFrame, map_trans: DataFrame, top_trans: DataFrame, k: int = 10) -> DataFrame:
+    """The home page's figures for every quarter and category, one row per figure, told apart by ``panel``.
+
+    'map' has each state's totals per category, both in lower case; 'categories'
+    the transactions per category; 'states', 'districts' and 'postal_codes' the
+    ``k`` largest amounts of the quarter with their rank.
+    """
+    none = lambda kind: F.lit(None).cast(kind)
+
+    def panel(rows: DataFrame, title: str, **columns) -> DataFrame:
+        kinds = {"transaction_type": "string", "name": "string", "rank": "int", "total_transactions": "bigint", "total_amount": "double"}
+        return rows.select(F.lit(title).alias("panel"), *_PERIOD, *[columns.get(c, none(t)).cast(t).alias(c) for c, t in kinds.items()])
+
+    def leaders(table: DataFrame, title: str, place: str) -> DataFrame:
+        totals = table.groupBy(*_PERIOD, F.col(place).alias("name")).agg(F.sum("transaction_amount").alias("total_amount"))
+        ranked = top_k_per_group(totals, _PERIOD, "total_amount", ["name"], k)
+        return panel(ranked, title, name=F.col("name"), rank=F.col("rank"), total_amount=F.col("total_amount"))
+
+    count, amount = F.col("total_transactions"), F.col("total_amount")
+    kind = F.lower("transaction_type").alias("transaction_type")
+    states = sum_by(agg_trans.where("transaction_type IS NOT NULL").select(F.lower("state").alias("state"), kind, *_PERIOD, *_TRANSACTION_SUMS.values()),
+                    ["state", "transaction_type", *_PERIOD], _TRANSACTION_SUMS)
+    categories = sum_by(agg_trans, ["transaction_type", *_PERIOD], _TRANSACTION_SUMS)
+    return union_levels([
+        panel(states, "map", transaction_type=F.col("transaction_type"), name=F.col("state"), total_transactions=count, total_amount=amount),
+        panel(categories, "categories", transaction_type=F.col("transaction_type"), total_transactions=count),
+        leaders(agg_trans, "states", "state"),
+        leaders(map_trans, "districts", "transaction_type"),
+        leaders(top_trans, "postal_codes", "location"),
+    ])
+
+
 def delivery_history(deliveries: DataFrame) -> DataFrame:
     """The extracted rows of every delivered version, with the time span in which it was current.
 

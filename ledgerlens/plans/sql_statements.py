@@ -181,16 +181,20 @@ _TREND = (
     "CASE WHEN g > 5 THEN 'Growing' WHEN g BETWEEN -5 AND 5 THEN 'Stable' ELSE 'Declining' END"
 )
 
-TRANSACTION_DYNAMICS = _with(
-    "SELECT state, transaction_type, year, quarter, total_transactions, total_amount, g AS growth_percentage, "
-    f"{_TREND} AS trend_status FROM ("
-    f"SELECT *, {_GROWTH} AS g FROM ("
-    "SELECT state, transaction_type, year, quarter, CAST(sum(transaction_count) AS BIGINT) AS total_transactions, "
-    "sum(transaction_amount) AS total_amount, lag(sum(transaction_amount)) OVER "
-    "(PARTITION BY state, transaction_type ORDER BY year, quarter) AS prev "
-    "FROM agg_trans GROUP BY state, transaction_type, year, quarter))",
-    agg_trans=AGG_TRANS,
-)
+
+def _dynamics(table: str) -> str:
+    return (
+        "SELECT state, transaction_type, year, quarter, total_transactions, total_amount, g AS growth_percentage, "
+        f"{_TREND} AS trend_status FROM ("
+        f"SELECT *, {_GROWTH} AS g FROM ("
+        "SELECT state, transaction_type, year, quarter, CAST(sum(transaction_count) AS BIGINT) AS total_transactions, "
+        "sum(transaction_amount) AS total_amount, lag(sum(transaction_amount)) OVER "
+        "(PARTITION BY state, transaction_type ORDER BY year, quarter) AS prev "
+        f"FROM {table} GROUP BY state, transaction_type, year, quarter))"
+    )
+
+
+TRANSACTION_DYNAMICS = _with(_dynamics("agg_trans"), agg_trans=AGG_TRANS)
 
 CATEGORY_GROWTH = _with(
     "SELECT transaction_type, year, quarter, total_transactions, total_amount, "
@@ -554,6 +558,105 @@ RESTATED_STATE_TOTALS = (
     "current_amount, (current_amount - first_amount) / NULLIF(first_amount, 0) * 100 AS change_percentage FROM p"
 )
 
+AGG_TRANS_HISTORY = (
+    "SELECT state, year, quarter, e ->> 'name' AS transaction_type, "
+    "CAST(json_extract_string(e, '$.paymentInstruments[0].count') AS BIGINT) AS transaction_count, "
+    "CAST(json_extract_string(e, '$.paymentInstruments[0].amount') AS DOUBLE) AS transaction_amount, valid_from, valid_to "
+    r"FROM (SELECT regexp_extract(path, '/state/([^/]+)/[0-9]{4}/[0-9]+\.json$', 1) AS state, "
+    r"CAST(regexp_extract(path, '/([0-9]{4})/[0-9]+\.json$', 1) AS INTEGER) AS year, "
+    r"CAST(regexp_extract(path, '/([0-9]+)\.json$', 1) AS INTEGER) AS quarter, modified_at AS valid_from, "
+    "lead(modified_at) OVER (PARTITION BY path ORDER BY modified_at) AS valid_to, "
+    "unnest(CAST(json_extract(content, '$.data.transactionData') AS JSON[])) AS e "
+    "FROM (SELECT path, modified_at, any_value(content) AS content FROM agg_files "
+    f"WHERE regexp_full_match(path, '{_prefix('aggregated', 'transaction')}" + r"/state/[^/]+/[0-9]{4}/[0-9]+\.json') GROUP BY ALL))"
+)
+
+FIRST_PUBLISHED_GROWTH = _with(
+    f"SELECT state, transaction_type, year, quarter, published_at, g AS first_growth, CASE WHEN listed THEN {_TREND} END AS first_trend, "
+    "growth_percentage AS current_growth, trend_status AS current_trend FROM ("
+    f"SELECT state, transaction_type, year, quarter, {_GROWTH} AS g, true AS listed FROM ("
+    "SELECT *, lag(total_amount) OVER (PARTITION BY state, at_year, at_quarter, transaction_type ORDER BY year, quarter) AS prev "
+    "FROM snapshots) WHERE year = at_year AND quarter = at_quarter) "
+    "FULL JOIN today USING (state, transaction_type, year, quarter) JOIN published USING (state, year, quarter)",
+    history=AGG_TRANS_HISTORY,
+    published="SELECT state, year, quarter, min(valid_from) AS published_at FROM history GROUP BY ALL",
+    snapshots="SELECT h.state, h.transaction_type, h.year, h.quarter, p.year AS at_year, p.quarter AS at_quarter, "
+    "sum(h.transaction_amount) AS total_amount FROM history h JOIN published p ON h.state = p.state AND valid_from <= published_at "
+    "AND (valid_to IS NULL OR valid_to > published_at) GROUP BY ALL",
+    now="SELECT * FROM history WHERE valid_to IS NULL",
+    today=_dynamics("now"),
+)
+
+_SINCE = "TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+
+REFRESH_TRANSACTION_DYNAMICS = _with(
+    "SELECT CASE WHEN o.year IS NULL THEN 'added' WHEN n.year IS NULL THEN 'removed' ELSE 'changed' END AS change, "
+    "coalesce(n.state, o.state) AS state, coalesce(n.transaction_type, o.transaction_type) AS transaction_type, "
+    "coalesce(n.year, o.year) AS year, coalesce(n.quarter, o.quarter) AS quarter, "
+    "n.total_transactions, n.total_amount, n.growth_percentage, n.trend_status "
+    "FROM old_report o FULL JOIN new_report n ON o.state = n.state AND o.transaction_type = n.transaction_type "
+    "AND o.year = n.year AND o.quarter = n.quarter WHERE o.year IS NULL OR n.year IS NULL "
+    "OR o.total_transactions IS DISTINCT FROM n.total_transactions OR o.trend_status IS DISTINCT FROM n.trend_status "
+    "OR round(o.total_amount, 3) IS DISTINCT FROM round(n.total_amount, 3) "
+    "OR round(o.growth_percentage, 6) IS DISTINCT FROM round(n.growth_percentage, 6)",
+    history=AGG_TRANS_HISTORY,
+    before=f"SELECT * FROM history WHERE valid_from < {_SINCE} AND (valid_to IS NULL OR valid_to >= {_SINCE})",
+    now="SELECT * FROM history WHERE valid_to IS NULL",
+    old_report=_dynamics("before"),
+    new_report=_dynamics("now"),
+)
+
+
+def _home_leaders(panel: str, table: str, name: str) -> str:
+    return (
+        f"SELECT '{panel}' AS panel, year, quarter, NULL AS transaction_type, name, rank, NULL AS total_transactions, total_amount FROM ("
+        "SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter ORDER BY total_amount DESC NULLS LAST, name ASC NULLS FIRST) AS INTEGER) AS rank "
+        f"FROM (SELECT year, quarter, {name} AS name, sum(transaction_amount) AS total_amount FROM {table} GROUP BY ALL)) WHERE rank <= 10"
+    )
+
+
+PUBLISH_HOME_PAGE = _with(
+    "SELECT 'map' AS panel, year, quarter, lower(transaction_type) AS transaction_type, lower(state) AS name, CAST(NULL AS INTEGER) AS rank, "
+    "CAST(sum(transaction_count) AS BIGINT) AS total_transactions, sum(transaction_amount) AS total_amount FROM agg_trans "
+    "WHERE transaction_type IS NOT NULL GROUP BY ALL UNION ALL "
+    "SELECT 'categories', year, quarter, transaction_type, NULL, NULL, CAST(sum(transaction_count) AS BIGINT), NULL "
+    "FROM agg_trans GROUP BY ALL UNION ALL "
+    + " UNION ALL ".join([
+        _home_leaders("states", "agg_trans", "state"),
+        _home_leaders("districts", "map_trans", "transaction_type"),
+        _home_leaders("postal_codes", "top_trans", "location"),
+    ]),
+    agg_trans=AGG_TRANS,
+    map_trans=MAP_TRANS,
+    top_trans=TOP_TRANS,
+)
+
+STATE_POSTAL_CODES = (
+    "SELECT state, e ->> 'entityName' AS postal_code, count(DISTINCT (year, quarter)) AS quarters_listed, "
+    "CAST(sum(CAST(json_extract_string(e, '$.metric.count') AS BIGINT)) AS BIGINT) AS total_transactions, "
+    "sum(CAST(json_extract_string(e, '$.metric.amount') AS DOUBLE)) AS total_amount "
+    "FROM (SELECT state, year, quarter, unnest(CAST(json_extract(content, '$.data.pincodes') AS JSON[])) AS e "
+    f"FROM ({_state_docs('top_files', _prefix('top', 'transaction'))})) GROUP BY ALL"
+)
+
+_TREES = f"(.*country/{COUNTRY}|.*country/{COUNTRY}/state/[^/]+)"
+_FIELD = (
+    r"regexp_replace(regexp_replace(regexp_replace(fullkey, '^\$\.data\.hoverData\.(\"[^\"]*\"|[^.\[]+)', '$.data.hoverData.*'), "
+    r"'\[[0-9]+\]', '[]', 'g'), '^\$\.', '')"
+)
+
+DOCUMENT_FIELD_HISTORY = (
+    "SELECT tree, field, json_type, count(*) AS files, min((year, quarter))[1] AS first_year, min((year, quarter))[2] AS first_quarter, "
+    "max((year, quarter))[1] AS last_year, max((year, quarter))[2] AS last_quarter FROM (SELECT DISTINCT d.path, "
+    r"regexp_replace(regexp_extract(d.path, '^(.*)/[0-9]{4}/[0-9]+\.json$', 1), '/state/[^/]+$', '/state') AS tree, "
+    r"CAST(regexp_extract(d.path, '/([0-9]{4})/[0-9]+\.json$', 1) AS INTEGER) AS year, "
+    r"CAST(regexp_extract(d.path, '/([0-9]+)\.json$', 1) AS INTEGER) AS quarter, "
+    f"{_FIELD} AS field, CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(type) WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type "
+    "FROM (" + " UNION ALL ".join(_current(t, _TREES + r"/[0-9]{4}/[0-9]+\.json") for t in ("agg_files", "map_files", "top_files"))
+    + r") d, json_tree(CASE WHEN json_valid(d.content) THEN d.content END) t WHERE fullkey <> '$' AND fullkey NOT LIKE '%]') GROUP BY tree, field, json_type"
+)
+
+
 # Query name to statement. Only queries whose result SQL can state exactly are listed.
 STATEMENTS = {
     "extract_agg_trans": AGG_TRANS,
@@ -617,4 +720,10 @@ STATEMENTS = {
     "load_tables": TOP_TRANS,
     "run_sql": STATE_TOTALS,
     "amount_trend_forecast": AMOUNT_TREND_FORECAST,
+    "agg_trans_history": AGG_TRANS_HISTORY,
+    "first_published_growth": FIRST_PUBLISHED_GROWTH,
+    "refresh_transaction_dynamics": REFRESH_TRANSACTION_DYNAMICS,
+    "publish_home_page": PUBLISH_HOME_PAGE,
+    "state_postal_codes": STATE_POSTAL_CODES,
+    "document_field_history": DOCUMENT_FIELD_HISTORY,
 }

@@ -77,3 +77,28 @@ def test_top_list_churn_needs_consecutive_quarters(spark):
     trans = spark.createDataFrame(rows, sinks.TABLE_SCHEMAS["top_trans"])
     insur = spark.createDataFrame([], sinks.TABLE_SCHEMAS["top_insur"])
     assert _rows(reports.national_top_list_churn(trans, insur)) == [("transaction", "districts", 2023, 1, 1, 1, 1)]
+
+
+def test_case_reports_rest_on_one_reading_of_the_logs(spark, scratch, small_root, monkeypatch):
+    from ledgerlens.sources.landed import DOCUMENT_TABLES, read_table
+
+    for name in DOCUMENT_TABLES:
+        read_table(spark, small_root, name).write.parquet(f"{scratch}/{name}.parquet")
+    expected = _rows(jobs.publish_case_reports(spark, scratch))
+    plain = jobs.write_table
+
+    def write_while_a_file_lands(spark, df, name):
+        # made up: a broken newer version of every file lands while the first table is written
+        stored = plain(spark, df, name)
+        if name == "agg_trans":
+            for log in DOCUMENT_TABLES:
+                late = read_table(spark, small_root, log).select("path", F.lit(dt.datetime(2030, 1, 1)).alias("modified_at"), F.lit("{").alias("content"))
+                late.write.mode("append").parquet(f"{scratch}/{log}.parquet")
+        return stored
+
+    monkeypatch.setattr(jobs, "write_table", write_while_a_file_lands)
+    assert _rows(jobs.publish_case_reports(spark, scratch)) == expected
+    with pytest.raises(Exception, match="invalid_json"):
+        jobs.publish_case_reports(spark, scratch)
+    folder = jobs.job_folder(spark, "publish_case_reports", scratch)
+    assert sorted((n, t.count()) for n, t in sinks.published(spark, folder).items()) == expected
