@@ -21,18 +21,28 @@ SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x
 RUN = SPACE + " (?:" + SPACE + r"|\z)"
 #: White space at the edge of a word, or no word at all.
 EDGE = "^" + SPACE + "|" + SPACE + r"\z|^\z"
-#: Text bytes handled at a time, words and their ids remembered between batches, and words handed to the tokenizer in one call.
-SLICE_BYTES, MOST_WORDS, MOST_IDS, TOGETHER = 4_000_000, 1_000_000, 8_000_000, 20_000
+#: Text bytes handled at a time, words handed to the tokenizer in one call, and bytes of memory for remembered words.
+SLICE_BYTES, TOGETHER, KEPT_BYTES = 4_000_000, 20_000, 64_000_000
+#: What a remembered word takes besides its own bytes, and what each of its ids takes.
+WORD_BYTES, ID_BYTES = 130, 4
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with the tokenizer file at ``path``."""
+    """Encodes Arrow string arrays with the tokenizer file at ``path``.
 
-    def __init__(self, path: str):
+    Special tokens that a text spells out become their own ids, as the tokenizer
+    has it. With ``special_as_text`` they are encoded like other text, so that no document can
+    hold control tokens.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        #: Texts with white space inside a run, or with an added token, are encoded whole.
+        self.uncut = "|".join([RUN, *("".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in t) for t in added)])
         self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer) and self.tokenizer.normalizer is None
         if self.by_word:  # words are remembered here, and most new ones come once
             self.tokenizer.model._resize_cache(0)
@@ -44,6 +54,7 @@ class TextEncoder:
     def _forget(self) -> None:
         """Drop the remembered words, each with its number, and the place and number of its ids in the pool."""
         self.words: dict[str, int] = {}
+        self.kept_bytes = 0
         self.pool, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +74,7 @@ class TextEncoder:
 
     def _remembered(self, words: pa.Array) -> np.ndarray:
         """The number of each distinct word among the remembered ones, which take in the new."""
-        if len(self.words) > MOST_WORDS or len(self.pool) > MOST_IDS:
+        if self.kept_bytes > KEPT_BYTES:
             self._forget()
         # no word holds a space, so one joined string gives all of them to Python at once
         names = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py().split(" ")
@@ -71,6 +82,7 @@ class TextEncoder:
         missing = np.flatnonzero(numbers < 0)
         new = words.take(pa.array(missing))
         lengths = pc.binary_length(new).to_numpy(zero_copy_only=False)
+        self.kept_bytes += int(lengths.sum()) + WORD_BYTES * len(new)
         # white space at a word's edge could join that of the next word
         alone = pc.match_substring_regex(new, EDGE).to_numpy(zero_copy_only=False)
         for some, encode in (
@@ -81,6 +93,7 @@ class TextEncoder:
             sizes, ids = encode(found)
             numbers[some] = np.arange(len(self.words), len(self.words) + len(found))
             self.words.update(zip(found, numbers[some].tolist()))
+            self.kept_bytes += ID_BYTES * len(ids)
             self.starts = np.concatenate([self.starts, (len(self.pool) + np.cumsum(sizes) - sizes).astype(np.int32)])
             self.sizes, self.pool = np.concatenate([self.sizes, sizes]), np.concatenate([self.pool, ids])
         return numbers
@@ -90,7 +103,7 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         if not len(texts):
             return np.zeros(0, np.int64), np.zeros(0, "<u4")
-        whole = pc.match_substring_regex(texts, RUN) if self.by_word else pa.array(np.ones(len(texts), bool))
+        whole = pc.match_substring_regex(texts, self.uncut) if self.by_word else pa.array(np.ones(len(texts), bool))
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         flat = words.flatten()
@@ -107,19 +120,23 @@ class TextEncoder:
 
 
 @cache
-def encoder(path: str) -> TextEncoder:
-    """One encoder for each Python worker and tokenizer file."""
-    return TextEncoder(path)
+def encoder(path: str, special_as_text: bool = False) -> TextEncoder:
+    """One encoder for each Python worker, tokenizer file and way with special tokens."""
+    return TextEncoder(path, special_as_text)
 
 
 def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose texts have about ``most`` bytes together."""
+    """``batch`` in runs of rows whose texts have about ``most`` bytes together.
+
+    Python workers serve one task after another, so memory that Arrow has set aside is given back at the end.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(sizes):
         end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most, side="right")))
         yield batch.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(values: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?/][^>]*>?|([^<]+|<)",
-    re.S | re.I,
-)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?/][^>]*>?|([^<]+|<)", re.S)
+#: Elements passed over with all they hold. Of those without an end, the first kind reaches to the end of the page, as in browsers.
+RAW = set("script style textarea title".split())
+SKIPPED = RAW | set("noscript template svg iframe object select button".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 NO_TEXT = set("nav aside footer form menu dialog head".split())
@@ -39,35 +38,44 @@ NOISE = re.compile(
     r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
-ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 ARTICLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page; ``marked`` if its own name, class, id or role says that it holds no article text."""
+    """An element of the page; ``marked`` if its own name, class, id or role says that it holds no article text.
+
+    Elements are numbered as they open, so those inside one have the numbers up to its ``last``.
+    """
 
     name: str
     marked: bool
     parent: "Element | None" = None
+    number: int = 0
+    last: int = 0
+    #: The nearest article, and the nearest marked element, that holds this one or is it.
+    article: "Element | None" = None
+    mark: "Element | None" = None
+    #: Whether it lies in a ``header`` outside of articles, which heads the page and not the text.
+    heads_page: bool = False
 
-    @property
-    def noise(self) -> bool:
-        return any(e.marked for e in enclosing(self))
+    def __post_init__(self):
+        above = self.parent
+        self.article = self if self.name in ARTICLE else above and above.article
+        self.heads_page = self.article is None if self.name == "header" else bool(above and above.heads_page)
 
 
 @dataclass
 class Block:
-    """Text between two block tags: its element, words, words in links, and the tags since the last block."""
+    """Text between two block tags: its element, words in links, and the tags since the last block."""
 
     element: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     tags: list[str] = field(default_factory=list)
-
-    @property
-    def text(self) -> str:
-        return " ".join(entities.unescape("".join(self.parts)).split())
+    text: str = ""
 
 
 def enclosing(element: Element | None) -> Iterator[Element]:
@@ -76,12 +84,33 @@ def enclosing(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def is_marked(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name or attributes say that it holds no article text.
+
+    Headings often get their id from their words, and paragraphs a class from what
+    they say. So headings count by class only, and not at all inside an article;
+    a paragraph there counts only if a whole class is such a word.
+    """
+    if name in NO_TEXT:
+        return True
+    text_only = name == "p" or name in HEADINGS
+    marks = [value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes) if not (text_only and key.lower() == "id")]
+    if text_only and in_article:
+        return name == "p" and any(NOISE.fullmatch(m) for value in marks for m in value.split())
+    return any(NOISE.search(value) for value in marks)
+
+
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order. Unclosed and stray tags are tolerated, as browsers do."""
-    at, found, tags, links = Element("body", False), [], [], 0
-    block = None
-    for token in TOKEN.finditer(page):
-        name, text = token[3], token[5]
+    """The text blocks of a page in order. Unclosed and stray tags are tolerated, as browsers do.
+
+    Time grows with the length of the page, however deep its elements are nested.
+    """
+    at = Element("body", False)
+    elements, found, tags, links, position, block = [at], [], [], 0, 0, None
+    opened, unclosed = Counter(), set()
+    while position < len(page):
+        token = TOKEN.match(page, position)
+        position, name, text = token.end(), token[2], token[4]
         if text is not None:
             if block is None:
                 if text.isspace():
@@ -93,29 +122,57 @@ def blocks(page: str) -> list[Block]:
             continue
         if not name:
             continue
-        name, closes = name.lower(), bool(token[2])
+        name, closes = name.lower(), bool(token[1])
+        if name in SKIPPED:
+            if not closes and name not in unclosed and not (name == "svg" and token[3].endswith("/")):
+                end = re.compile(f"</{name}\\s*>", re.I).search(page, position)
+                if end:
+                    position = end.end()
+                elif name in RAW:
+                    break
+                else:
+                    unclosed.add(name)
+            continue
         if name in INLINE:
             links = max(0, links + (-1 if closes else 1)) if name == "a" else links
             if name == "br" and block:
                 block.parts.append(" ")
             (block.tags if block else tags).append(name)
             continue
-        tags, block, links = tags + [name], None, 0
+        tags.append(name)
+        block, links = None, 0
         if closes:
-            opened = next((e for e in enclosing(at) if e.name == name), None)
-            at = (opened.parent or at) if opened else at
+            while opened[name]:
+                opened[at.name] -= 1
+                at, closed = at.parent, at.name
+                if closed == name:
+                    break
         elif name not in EMPTY and name not in ("html", "body"):
-            if name in ("p", "li", "td", "tr", "dt", "dd", "option") or name[0] == "h" and name[1:].isdigit():
+            if name in ("p", "li", "td", "tr", "dt", "dd", "option") or name in HEADINGS:
                 while at.name == "p" or at.name == name:
+                    opened[at.name] -= 1
                     at = at.parent
-            marks = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(token[4] or ""))
-            at = Element(name, name in NO_TEXT or bool(marks and NOISE.search(marks)), at)
+            at = Element(name, is_marked(name, token[3], at.article is not None), at, len(elements))
+            opened[name] += 1
+            elements.append(at)
+    for b in found:
+        b.text = " ".join(entities.unescape("".join(b.parts)).split())
     found = [b for b in found if b.text]
-    unmark_article(found)
+    for e in reversed(elements):
+        e.last = max(e.last, e.number)
+        if e.parent:
+            e.parent.last = max(e.parent.last, e.last)
+    unmark_article(elements, found)
     return found
 
 
-def unmark_article(found: list[Block]) -> None:
+def find_marks(elements: list[Element]) -> None:
+    """Tell every element the nearest marked one around it."""
+    for e in elements:
+        e.mark = e if e.marked else e.parent and e.parent.mark
+
+
+def unmark_article(elements: list[Element], found: list[Block]) -> None:
     """Take the marks from elements around the article, such as a wrapper of class ``content-sidebar-wrap`` or a form around the page.
 
     If all ``article`` and ``main`` elements are marked or in marked ones, the
@@ -124,31 +181,30 @@ def unmark_article(found: list[Block]) -> None:
     the page's extras. Words in a further marked element count for that one
     alone, so a long list of comments stays what it is.
     """
+    find_marks(elements)
     words = [(b.element, len(b.text.split()) - b.linked) for b in found]
     articles = Counter()
     for element, n in words:
-        for e in enclosing(element):
-            if e.name in ARTICLE:
-                articles[e] += n
-    plain = any(n and not e.noise for e, n in articles.items())
+        if element.article:
+            articles[element.article] += n
+    for e in reversed(elements):  # those inside come first
+        if e in articles and (outer := e.parent and e.parent.article):
+            articles[outer] += articles[e]
+    plain = any(n and not e.mark for e, n in articles.items())
     if articles and not plain:
         for e in enclosing(max(articles, key=articles.get)):
             e.marked = False
+        find_marks(elements)
     own = Counter()
     for element, n in words:
-        own[next((e for e in enclosing(element) if e.marked), None)] += n
+        own[element.mark] += n
     # beside a plain article only another article can be the text, not a long advert
-    able = [e for e in own if e and e.name not in NEVER_ARTICLE and (not plain or e.name in ARTICLE and not (e.parent and e.parent.noise))]
+    able = [e for e in own if e and e.name not in NEVER_ARTICLE and (not plain or e.name in ARTICLE and not (e.parent and e.parent.mark))]
     longest = max(able, key=own.get, default=None)
     if longest and own[longest] > own[None]:
         for e in enclosing(longest):
             e.marked = False
-
-
-def is_page_header(element: Element) -> bool:
-    """A ``header`` outside an article heads the page, not the text."""
-    names = [e.name for e in enclosing(element)]
-    return "header" in names and not any(a in names[names.index("header") :] for a in ARTICLE)
+        find_marks(elements)
 
 
 @dataclass
@@ -178,14 +234,16 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, weights: Weights) -> str:
     """The article of a page: its blocks joined by empty lines; empty for a page without text."""
-    found = [b for b in blocks(page or "") if not b.element.noise and not is_page_header(b.element)]
+    found = [b for b in blocks(page or "") if not b.element.mark and not b.element.heads_page]
     begin, end = best_stretch([weights.of(b) for b in found])
     chosen = found[begin:end]
     if chosen:
-        common = [e for e in enclosing(chosen[0].element) if all(any(e is x for x in enclosing(b.element)) for b in chosen[1:])]
+        numbers = [b.element.number for b in chosen]
+        low, high = min(numbers), max(numbers)
+        common = [e for e in enclosing(chosen[0].element) if e.number <= low and high <= e.last]
         whole = next((e for e in common if e.name in ARTICLE), None) or next((e for e in common if e.name in ("section", "div", "td")), None)
         if whole:
-            chosen = [b for b in found if any(e is whole for e in enclosing(b.element))]
+            chosen = [b for b in found if whole.number <= b.element.number <= whole.last]
     return "\n\n".join(b.text for b in chosen)
 
 
@@ -195,7 +253,7 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for page in batch["html"].to_pylist():
             for b in blocks(page):
-                inside = any(e.name in ARTICLE for e in enclosing(b.element)) and not b.element.noise
+                inside = b.element.article is not None and not b.element.mark
                 seen["word", b.element.name, inside] += len(b.text.split())
                 for tag in b.tags:
                     seen["tag", tag, inside] += 1

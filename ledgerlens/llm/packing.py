@@ -32,7 +32,7 @@ STRETCHES = 4_096
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, special_as_text: bool = False) -> DataFrame:
     """The ids of each whole text and ``end_id``, as bytes, written once.
 
     Rows: doc_id, source, shard, earlier (ids of the same source before it in its shard), n, ids.
@@ -42,7 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         shard, given_by = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for part in slices(batch):
-                counts, ids = encoder(tokenizer).encode(part["text"])
+                counts, ids = encoder(tokenizer, special_as_text).encode(part["text"])
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts, earlier = counts + 1, []
                 for source, n in zip(part["source"].to_pylist(), counts.tolist()):
@@ -112,16 +112,17 @@ def cut(first: int, n: int, low: int, high: int, total: int, length: int) -> tup
     return j[:-1][some], (np.diff(below) + lo - taken[:-1])[some], (hi - lo)[some]
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024, special_as_text: bool = False) -> DataFrame:
     """Pack all documents (doc_id, text, source) into sequences of ``length`` ids, one row per piece.
 
     Columns: doc_id, start (its document's ids before the piece), length,
     ids_crc32, doc_tokens, sequence_id, offset. Only the last sequence can be
     shorter than ``length``. A null text is empty and gives its end id alone; a
-    null source is a source; repeated rows are packed each for itself.
+    null source is a source; repeated rows are packed each for itself. With
+    ``special_as_text``, texts that spell out special tokens don't get their ids.
     """
     spark = docs.sparkSession
-    rows = encode_documents(docs, tokenizer, end_id)
+    rows = encode_documents(docs, tokenizer, end_id, special_as_text)
     sums = rows.groupBy("source", "shard").agg(F.sum("n").alias("tokens")).checkpoint()
     queues = queue_shares(sums.groupBy("source").agg(F.sum("tokens").alias("tokens")), length).withColumnsRenamed({"source": "s", "tokens": "all"})
     before = F.sum("tokens").over(Window.partitionBy("source").orderBy("shard")) - F.col("tokens")

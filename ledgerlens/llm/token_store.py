@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.encoding import encoder, ragged, slices
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, special_as_text: bool = False) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write its ids, then ``end_id``, to new ORC files.
 
     Rows (doc_id, shard, place, ids) ascend by doc_id across the files; null ids come
     first and rows that share an id are ordered by their text's hash. A null
-    text has the end id alone.
+    text has the end id alone. With ``special_as_text``, texts that spell out special tokens don't get their ids.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch):
-                counts, ids = encoder(tokenizer).encode(part["text"])
+                counts, ids = encoder(tokenizer, special_as_text).encode(part["text"])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 n = part.num_rows
                 yield pa.RecordBatch.from_arrays(

@@ -144,7 +144,6 @@ def encode_all(rows, end_id):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [(d, tokenizer.encode(t, add_special_tokens=False).ids + [end_id], s) for d, t, s in rows]
 
 

@@ -1,5 +1,8 @@
 """Jobs that learn or approximate, measured on held-out rows or against brute force."""
 
+import time
+from html import unescape
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,26 @@ def test_main_text_beside_long_comments():
     assert main_text.main_text(page, main_text.Weights()) == TEXT
 
 
+WORDS = "These are words of an article. " * 9
+
+
+@pytest.mark.parametrize("part, text", [
+    ('<svg class="i"/><p>After a drawing.</p>', "After a drawing."), ("<svg><text>drawn</text></svg><p>After.</p>", "After."),
+    ('<h2 id="related-work">Related work</h2>', "Related work"), ('<h2 id="cookies" class="menu">Cookies</h2>', "Cookies"), ('<p class="share-price">Ten.</p>', "Ten."),
+    ("<p>Before</p><button>Press", "Before\n\nPress"), ('<p class="text advert">Buy!</p><p>End.</p>', "End."),
+])
+def test_articles_keep_their_parts(part, text):
+    page = f'<article><p>{WORDS}</p>{part}</article><div id="comments"><p>{WORDS}</p></div>'
+    assert main_text.main_text(page, main_text.Weights()) == f"{WORDS.strip()}\n\n{text}"
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50_000 + WORDS, f"<div>{WORDS}" * 50_000, "<article>x" * 50_000, "<div>" * 20_000 + "</section>x" * 30_000, "<button>x" * 50_000])
+def test_deeply_nested_pages_take_little_time(page):
+    begin = time.process_time()
+    main_text.main_text(page, main_text.Weights())
+    assert time.process_time() - begin < 4
+
+
 def test_main_text_of_pages(spark, data_dir):
     import re
 
@@ -63,8 +86,9 @@ def test_main_text_of_pages(spark, data_dir):
     assert len(found) == pages.count()
     for r in found:
         article = re.search(r"<article>(.*?)(?:</article>|$)", html[r.page_id], re.S)
-        words = re.sub(r"<[^>]*>?", " ", article[1]).split() if article else []
-        assert r.n_chars == len(r.text) and len(r.text.split()) == len(words)
+        parts = re.split(r"</?(?:p|h1)>", article[1]) if article else []
+        parts = [" ".join(unescape(re.sub(r"<[^>]*>?", "", part.replace("<br>", " "))).split()) for part in parts]
+        assert r.text == "\n\n".join(part for part in parts if part) and r.n_chars == len(r.text)
     assert main_text.extract(pages.limit(0)).count() == 0
 
 
