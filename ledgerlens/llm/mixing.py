@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.near_dedup import stored
+
 #: Source weights in the order of the source names, repeated as often as needed.
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents in one key range of a source, about.
@@ -130,6 +132,8 @@ def mix_documents(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     sized = docs.withColumn("__size", word_count(F.col("text")))
     plan = mixture_plan(sized.select("source", F.col("__size").alias("size"), key.alias("key")).checkpoint(), **shares)
     plan = plan.select(F.col("source").alias("__s"), F.col("epochs").alias("__epochs"), F.col("cutoff").alias("__cutoff"))
+    # written, so that Spark knows how small it is and sends it to the documents instead of shuffling their texts by source
+    plan = stored(plan, "mixture-plan")
     times = F.col("__epochs") + (key <= F.col("__cutoff")).cast("long")
     taken = sized.join(plan, F.col("source").eqNullSafe(F.col("__s"))).withColumn("__times", times.cast("int"))
     return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__times")))).select(*docs.columns)

@@ -15,15 +15,18 @@ Steps:
 3. Each class keeps its shared shingles, rarest first, and its prefix.
 4. On every prefix shingle one class is the hub. All others are verified
    against it, which links the bulk of large groups by one pair a member.
-5. What links don't connect yet is compared pair by pair, after length and
-   positional filters. No link between different groups is lost.
+5. What links don't connect yet is compared pair by pair. No link between different groups is lost.
+
+Length, positional and suffix filters drop pairs before their sets are fetched. The
+suffix filter knows how many shared shingles each set has in each of a few parts, cut by
+hash. Two sets can't have more in common than the lesser number of every part.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -33,6 +36,8 @@ from ledgerlens.session import run_folder
 
 #: Shingles counted in one bucket, about, and the bytes kept of each hash there.
 BUCKET_SHINGLES, KEPT_BYTES = 1_500_000, 6
+#: Parts into which the suffix filter cuts a set.
+SUFFIX_PARTS = 8
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -74,11 +79,11 @@ def packed_shingles(docs: DataFrame, buckets: int) -> DataFrame:
                 found, text = found[first[text]], text[first[text]]
                 bucket = (found % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                found, text, bounds = found[order], text[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+                found, text, (present, begin) = found[order], text[order], np.unique(bucket[order], return_index=True)
                 rows = []
-                for b in np.flatnonzero(np.diff(bounds)):
-                    who, counts = np.unique(text[bounds[b] : bounds[b + 1]], return_counts=True)
-                    hashes = found[bounds[b] : bounds[b + 1]].view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]
+                for b, at, end in zip(present, begin, [*begin[1:], len(found)]):
+                    who, counts = np.unique(text[at:end], return_counts=True)
+                    hashes = found[at:end].view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]
                     rows.append((int(b), names[who].tobytes(), sizes[who].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), hashes.tobytes()))
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
@@ -126,28 +131,34 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").filter(7 * overlap >= 3 * (F.col("na") + F.col("nb"))).select("a", "b")
 
 
+def may_overlap(parts: Column | str, other: Column | str, sizes: Column) -> Column:
+    """The suffix filter: whether sets of ``sizes`` shingles together can share enough, by their shingles in each part."""
+    most = F.aggregate(F.zip_with(parts, other, lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    return 7 * most >= 3 * sizes
+
+
 def class_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar classes of ``sets`` (class, n, shingles from rare to frequent, alone, prefix)."""
+    """Links (a, b) that connect all similar classes of ``sets`` (class, n, shingles from rare to frequent, alone, prefix, parts)."""
     entries = stored(
-        sets.select("class", "n", "alone", F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("i", "h")).select(
-            "h", "class", "n", "alone", (F.col("n") - F.col("alone") - F.col("i")).alias("rest")
+        sets.select("class", "n", "alone", "parts", F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("i", "h")).select(
+            "h", "class", "n", "alone", "parts", (F.col("n") - F.col("alone") - F.col("i")).alias("rest")
         ),
         "near-prefixes",
     )
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     # the class with the fewest shingles of its own is most like all others
-    hubs = entries.groupBy("h").agg(F.min(F.struct("alone", "class", "n")).alias("hub"), F.count("*").alias("m")).filter("m > 1")
-    fits = 4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")
+    hubs = entries.groupBy("h").agg(F.min(F.struct("alone", "class", "n", "parts")).alias("hub"), F.count("*").alias("m")).filter("m > 1")
+    fits = (4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")) & may_overlap("parts", "hub.parts", F.col("n") + F.col("hub.n"))
     first = entries.join(hubs, "h").filter((F.col("class") != F.col("hub.class")) & fits).select(*pair("hub.class", "class")).distinct().checkpoint()
     linked = verified(first, sets).checkpoint()
     # connected classes need no further comparison; only pairs across their components are left
     label = components(linked).select(F.col("vertex").alias("v"), F.col("component").alias("to"))
-    marked = entries.join(label, F.col("class") == F.col("v"), "left").select("h", "class", "n", "rest", F.coalesce("to", "class").alias("l"))
+    marked = entries.join(label, F.col("class") == F.col("v"), "left").select("h", "class", "n", "rest", "parts", F.coalesce("to", "class").alias("l"))
     usual = marked.groupBy("h").agg(F.mode("l", True).alias("usual"), F.min("l").alias("lo"), F.max("l").alias("hi")).filter("lo != hi").select("h", "usual")
-    few = marked.join(usual, "h").filter("l != usual").select("h", *(F.col(c).alias("x" + c) for c in ("class", "n", "rest", "l")), "usual")
+    few = marked.join(usual, "h").filter("l != usual").select("h", *(F.col(c).alias("x" + c) for c in ("class", "n", "rest", "parts", "l")), "usual")
     across = few.join(marked, "h").filter(
         (F.col("l") != F.col("xl")) & ((F.col("l") == F.col("usual")) | (F.col("class") < F.col("xclass")))
-        & (7 * F.least("rest", "xrest") >= 3 * (F.col("n") + F.col("xn")))
+        & (7 * F.least("rest", "xrest") >= 3 * (F.col("n") + F.col("xn"))) & may_overlap("parts", "xparts", F.col("n") + F.col("xn"))
     )
     left = across.select(*pair("class", "xclass")).distinct().join(first, ["a", "b"], "left_anti")
     return linked.union(verified(left, sets))
@@ -164,10 +175,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     rows = document_sets(docs).checkpoint()
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = int(total // BUCKET_SHINGLES) + 8
-    shared = packed_shingles(docs, buckets).groupBy("bucket").applyInArrow(shared_shingles, "class long, n long, shared array<struct<f:int,h:long>>")
-    sets = shared.groupBy("class", "n").agg(F.flatten(F.collect_list("shared")).alias("s"), F.sum(F.size("shared")).alias("m"))
+    packed = packed_shingles(docs, buckets).repartition(max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "bucket")
+    shared = packed.groupBy("bucket").applyInArrow(shared_shingles, "class long, n long, shared array<struct<f:int,h:long>>")
+    # a shingle's upper bits name its bucket, so the shingles of one row lie in one part
+    part = F.shiftright(F.get("shared", F.lit(0))["h"], 48) % SUFFIX_PARTS
+    parts = F.array(*(F.sum(F.when(part == i, F.size("shared")).otherwise(0)) for i in range(SUFFIX_PARTS)))
+    sets = shared.groupBy("class", "n").agg(F.flatten(F.collect_list("shared")).alias("s"), F.sum(F.size("shared")).alias("m"), parts.alias("parts"))
     sets = sets.withColumn("alone", F.col("n") - F.col("m")).withColumn("prefix", (F.floor(F.col("n") / 4) + 1 - F.col("alone")).cast("int"))
-    sets = sets.filter("prefix > 0").select("class", "n", "alone", "prefix", F.transform(F.sort_array("s"), lambda x: x["h"]).alias("shingles"))
+    sets = sets.filter("prefix > 0").select("class", "n", "alone", "prefix", "parts", F.transform(F.sort_array("s"), lambda x: x["h"]).alias("shingles"))
     found = components(class_links(stored(sets, "near-sets")))
     classes = rows.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("m"))
     classes = classes.join(found, F.col("class") == F.col("vertex"), "left").select("class", "least", "m", "component")

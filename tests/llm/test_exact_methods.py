@@ -262,3 +262,8 @@ def test_chat_examples(spark, data_dir):
     assert found == expected
     assert examples.filter("target != ''").count() == sum(role == "assistant" for said in talks.values() for _, role, _ in said)
     assert chat_format.read_back(chat_format.chat_examples(turns.limit(0))).count() == 0
+
+
+def test_mixing_moves_no_text_by_source(docs):
+    plan = mixing.mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
