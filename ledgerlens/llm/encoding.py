@@ -22,7 +22,7 @@ RUN = SPACE + " (?:" + SPACE + r"|\z)"
 #: White space at the edge of a word, or no word at all.
 EDGE = "^" + SPACE + "|" + SPACE + r"\z|^\z"
 #: Text bytes handled at a time, words handed to the tokenizer in one call, and bytes of memory for remembered words.
-SLICE_BYTES, TOGETHER, KEPT_BYTES = 4_000_000, 20_000, 64_000_000
+SLICE_BYTES, TOGETHER, KEPT_BYTES = 4_000_000, 20_000, 100_000_000
 #: What a remembered word takes besides its own bytes, and what each of its ids takes.
 WORD_BYTES, ID_BYTES = 130, 4
 
