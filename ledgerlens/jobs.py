@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import extract as ex
-from ledgerlens.operators import regions
+from ledgerlens.operators import regions, sketches
 from ledgerlens.plans import history, quality, reports
 from ledgerlens.session import job_folder, run_folder
 from ledgerlens.sources import scans, sinks
@@ -537,6 +537,12 @@ def first_published_growth(spark: SparkSession, root: str) -> DataFrame:
     return history.first_published_growth(agg_trans_history(spark, root))
 
 
+def state_totals_as_published(spark: SparkSession, root: str) -> DataFrame:
+    """State totals as they were known at the start of every quarter since the first delivery."""
+    versions = agg_trans_history(spark, root)
+    return history.state_totals_on(versions, history.quarter_starts(versions))
+
+
 def refresh_transaction_dynamics(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE) -> DataFrame:
     """Take the deliveries from ``since`` on into the stored report of the time before, and return the rows that changed."""
     folder, files = run_folder(spark, "refresh_transaction_dynamics"), _agg_trans_deliveries(spark, root)
@@ -563,6 +569,23 @@ def amount_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return reports.amount_trend_forecast(transaction_dynamics(spark, root, ordered=False))
 
 
+def growth_quantiles_by_years(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of quarterly growth per trend label over every span of years, from stored sketches."""
+    growth = transaction_dynamics(spark, root, ordered=False)
+    stored = write_table(spark, sketches.quarterly_sketches(growth, "trend_status", "growth_percentage"), "growth_sketches")
+    return sketches.span_quantiles(stored, "trend_status", sketches.year_spans(stored), {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+
+
+def seasonal_amount_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next quarter's amount per state and category from exponential smoothing with a season."""
+    return reports.seasonal_amount_forecast(transaction_dynamics(spark, root, ordered=False))
+
+
+def growth_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters from which a state and category keeps growing at another pace."""
+    return reports.growth_shifts(transaction_dynamics(spark, root, ordered=False))
+
+
 def state_growth_segments(spark: SparkSession, root: str) -> DataFrame:
     """Market segments of states by mean growth and size."""
     return reports.state_growth_segments(spark, market_expansion(spark, root, ordered=False))

@@ -12,6 +12,10 @@ from ledgerlens.sources import sinks
 from ledgerlens.sources.landed import current_versions
 
 REPORT = "transaction_dynamics"
+
+# Days from 1970 on that spans can cover, as a power of two (to the year 2328).
+DAY_BITS = 17
+
 _KEYS = ["state", "transaction_type", "year", "quarter"]
 _VALUES = ["total_transactions", "total_amount", "growth_percentage", "trend_status"]
 
@@ -21,6 +25,43 @@ def valid_at(moment: Column) -> Column:
     return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
 
 
+def known_on(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """The versions in ``history`` that were current on each of ``dates`` (column ``as_of``, from 1970 on).
+
+    Days are put into blocks of 1, 2, 4 and so on. A version's span is made up of at most two blocks of each
+    size, and a date lies in one block of each size, so the two meet in exactly one block, by equality. A
+    version is then copied a few times, however long it was current. A repeated date counts once.
+    """
+    day = lambda moment: F.greatest(F.unix_date(F.to_date(moment)), F.lit(0))
+    spans = history.withColumns({"_from": day(F.col("valid_from")), "_to": F.when(F.col("valid_to").isNull(), 1 << DAY_BITS).otherwise(day(F.col("valid_to")) + 1)})
+    blocks = spans.withColumn("_size", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS)))).withColumns({
+        "_from": F.expr("(_from + shiftleft(1, _size) - 1) DIV shiftleft(1, _size)"), "_to": F.expr("_to DIV shiftleft(1, _size)"),
+    })
+    ends = F.filter(F.array(F.when(F.col("_from") % 2 == 1, F.col("_from")), F.when(F.col("_to") % 2 == 1, F.col("_to") - 1)), lambda b: b.isNotNull())
+    blocks = blocks.where("_from < _to").withColumn("_block", F.explode(ends)).drop("_from", "_to")
+    wanted = dates.select("as_of").distinct().withColumn("_size", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS))))
+    wanted = wanted.withColumn("_block", F.expr("unix_date(to_date(as_of)) DIV shiftleft(1, _size)").cast("long"))
+    return blocks.join(wanted, ["_size", "_block"]).where(valid_at(F.col("as_of"))).select("as_of", *history.columns)
+
+
+def quarter_starts(history: DataFrame) -> DataFrame:
+    """The first moment of every quarter between the first and the last delivery in ``history``."""
+    ends = history.agg(F.min("valid_from").alias("low"), F.max("valid_from").alias("high")).where("low IS NOT NULL")
+    quarters = F.sequence(F.date_trunc("quarter", "low"), F.col("high"), F.expr("INTERVAL 3 MONTHS"))
+    return ends.select("low", F.explode(quarters).alias("as_of")).where("as_of >= low").select("as_of")
+
+
+def state_totals_on(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each state's totals over all quarters as they were known on each of ``dates``, and the newest quarter known."""
+    files = history.groupBy("state", "year", "quarter", "valid_from", "valid_to").agg(
+        F.sum("transaction_count").alias("count"), F.sum("transaction_amount").alias("amount")
+    )
+    newest = F.max(F.struct("year", "quarter"))
+    return known_on(files, dates).groupBy("as_of", "state").agg(
+        F.sum("count").alias("total_transactions"), F.sum("amount").alias("total_amount"), newest["year"].alias("last_year"), newest["quarter"].alias("last_quarter")
+    )
+
+
 def first_published_growth(history: DataFrame) -> DataFrame:
     """Growth and trend label of every quarter when its figures first landed, next to today's.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.documents import checked
 from ledgerlens.functions.labels import format_count, format_crore, title_case
 from ledgerlens.functions.metrics import classify_trend, growth_percent, percent_of, period_index, round_rate
+from ledgerlens.operators.forecast import level_shifts, seasonal_forecast
 from ledgerlens.operators.relational import (
     filter_category,
     filter_known,
@@ -500,6 +501,30 @@ def amount_trend_forecast(dynamics: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_amount_forecast(dynamics: DataFrame) -> DataFrame:
+    """Next quarter's amount of each state and category, with its season, and the usual error in percent.
+
+    Amounts grow by percentages, so their logarithms are smoothed; quarters without a positive amount count as missing.
+    """
+    series = dynamics.where(F.col("total_amount") > 0).select(
+        "state", "transaction_type", period_index(F.col("year"), F.col("quarter")).alias("t"), F.log("total_amount").alias("y")
+    )
+    at = F.col("next_t")
+    return seasonal_forecast(series, ["state", "transaction_type"], "t", "y").select(
+        "state", "transaction_type", "points", F.floor(at / 4).cast("int").alias("next_year"), (at % 4 + 1).cast("int").alias("next_quarter"),
+        F.exp("forecast").alias("forecast_amount"), (F.expm1("typical_error") * 100).alias("typical_error_percent"),
+    )
+
+
+def growth_shifts(dynamics: DataFrame) -> DataFrame:
+    """The quarters from which a state and category keeps growing at another pace, with the mean growth before and after."""
+    series = dynamics.withColumn("t", period_index(F.col("year"), F.col("quarter")))
+    return level_shifts(series, ["state", "transaction_type"], "t", "growth_percentage").select(
+        "state", "transaction_type", F.floor(F.col("t") / 4).cast("int").alias("year"), (F.col("t") % 4 + 1).cast("int").alias("quarter"),
+        F.col("level_before").alias("growth_before"), F.col("level_after").alias("growth_after"),
+    )
+
+
 def state_growth_segments(spark, expansion: DataFrame, k: int = 4) -> DataFrame:
     """Four market segments of states by mean growth and (log) size, by k-means until stable."""
     usable = expansion.where(

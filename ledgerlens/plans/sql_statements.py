@@ -571,6 +571,15 @@ AGG_TRANS_HISTORY = (
     f"WHERE regexp_full_match(path, '{_prefix('aggregated', 'transaction')}" + r"/state/[^/]+/[0-9]{4}/[0-9]+\.json') GROUP BY ALL))"
 )
 
+STATE_TOTALS_AS_PUBLISHED = _with(
+    "SELECT as_of, state, CAST(sum(transaction_count) AS BIGINT) AS total_transactions, sum(transaction_amount) AS total_amount, "
+    "max(year) AS last_year, max(year * 4 + quarter - 1) % 4 + 1 AS last_quarter "
+    "FROM history JOIN dates ON valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of) GROUP BY as_of, state",
+    history=AGG_TRANS_HISTORY,
+    dates="SELECT as_of FROM (SELECT low, unnest(generate_series(date_trunc('quarter', low), high, INTERVAL 3 MONTH)) AS as_of "
+    "FROM (SELECT min(valid_from) AS low, max(valid_from) AS high FROM history)) WHERE as_of >= low",
+)
+
 FIRST_PUBLISHED_GROWTH = _with(
     f"SELECT state, transaction_type, year, quarter, published_at, g AS first_growth, CASE WHEN listed THEN {_TREND} END AS first_trend, "
     "growth_percentage AS current_growth, trend_status AS current_trend FROM ("
@@ -722,6 +731,7 @@ STATEMENTS = {
     "amount_trend_forecast": AMOUNT_TREND_FORECAST,
     "agg_trans_history": AGG_TRANS_HISTORY,
     "first_published_growth": FIRST_PUBLISHED_GROWTH,
+    "state_totals_as_published": STATE_TOTALS_AS_PUBLISHED,
     "refresh_transaction_dynamics": REFRESH_TRANSACTION_DYNAMICS,
     "publish_home_page": PUBLISH_HOME_PAGE,
     "state_postal_codes": STATE_POSTAL_CODES,
