@@ -327,6 +327,11 @@ def region_key_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return regions.suggest_region_keys(region_key_lookup(spark, root), agg_trans_table(spark, root))
 
 
+def overlapping_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Regions whose boxes on the map overlap, within and across boundary files."""
+    return regions.overlapping_regions(scans.scan_region_boxes(read_table(spark, root, BOUNDARY_FILES)))
+
+
 # Scans.
 
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Grids that boxes are compared in, as powers of two of a cell's side: from a sixteenth of a degree to more
+# than the Earth's size in metres. Boxes beyond these sizes take up more cells.
+FINEST_GRID, COARSEST_GRID = -4, 26
+
 
 def lookup_region_key(features: DataFrame, region_names: DataFrame) -> DataFrame:
     """Attach to every feature the state slug of its display name (exact match), else NULL.
@@ -89,3 +93,38 @@ def suggest_region_keys(keyed_features: DataFrame, states: DataFrame, most: int
     return names.select("display_name").join(near.join(least, ["display_name", "distance"]), "display_name", "left").select(
         "display_name", "state_key", "distance"
     )
+
+
+def overlapping_regions(boxes: DataFrame) -> DataFrame:
+    """Pairs of regions whose boxes share some area, with that area's share of the smaller box.
+
+    ``boxes`` is as :func:`~ledgerlens.sources.scans.scan_region_boxes` gives it. Grids of
+    cells of 1, 2, 4 and so on units cover the map. A box lies in the finest grid whose cells are at
+    least as large as itself, so in four cells at most. It is compared with the boxes in the same cells of its own and
+    every coarser grid, and a pair is reported in the one cell that holds the lower left corner of the shared area.
+    Boxes with NULLs or without an area overlap nothing.
+    """
+    known = boxes.where("west < east AND south < north")
+    side = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
+    own = F.least(F.greatest(F.ceil(F.log2(side)), F.lit(FINEST_GRID)), F.lit(COARSEST_GRID)).cast("int")
+    corners = ["west", "south", "east", "north"]
+    names = ["path", "feature_index", "display_name"]
+    cell = lambda place: F.floor(place / F.pow(F.lit(2.0), F.col("_grid")))
+
+    def placed(df: DataFrame) -> DataFrame:
+        columns = df.withColumn("_x", F.explode(F.sequence(cell(F.col("west")), cell(F.col("east")))))
+        return columns.withColumn("_y", F.explode(F.sequence(cell(F.col("south")), cell(F.col("north")))))
+
+    large = placed(known.withColumn("_grid", own))
+    small = placed(known.withColumn("_own", own).withColumn("_grid", F.explode(F.sequence("_own", F.lit(COARSEST_GRID)))))
+    small = small.withColumnsRenamed({c: f"other_{c}" for c in names + corners})
+    west, south = F.greatest("west", "other_west"), F.greatest("south", "other_south")
+    width, height = F.least("east", "other_east") - west, F.least("north", "other_north") - south
+    first = F.struct("path", "feature_index") < F.struct("other_path", "other_feature_index")
+    pairs = large.join(small, ["_grid", "_x", "_y"]).where(
+        (width > 0) & (height > 0) & (cell(west) == F.col("_x")) & (cell(south) == F.col("_y")) & ((F.col("_own") < F.col("_grid")) | first)
+    )
+    area = lambda p: (F.col(f"{p}east") - F.col(f"{p}west")) * (F.col(f"{p}north") - F.col(f"{p}south"))
+    this, other = F.struct(*names), F.struct(*(F.col(f"other_{c}").alias(c) for c in names))
+    ordered = pairs.select(F.least(this, other).alias("a"), F.greatest(this, other).alias("b"), (width * height / F.least(area(""), area("other_"))).alias("overlap_share"))
+    return ordered.select("a.*", *(F.col(f"b.{c}").alias(f"other_{c}") for c in names), "overlap_share")

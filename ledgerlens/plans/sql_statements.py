@@ -571,6 +571,19 @@ AGG_TRANS_HISTORY = (
     f"WHERE regexp_full_match(path, '{_prefix('aggregated', 'transaction')}" + r"/state/[^/]+/[0-9]{4}/[0-9]+\.json') GROUP BY ALL))"
 )
 
+_OUTLINE = r"CAST(regexp_extract_all(CAST(json_extract(f, '$.geometry.coordinates') AS VARCHAR), '\[([-+.\deE]+),([-+.\deE]+)', {}) AS DOUBLE[])"
+OVERLAPPING_REGIONS = _with(
+    "SELECT a.path, a.feature_index, a.display_name, b.path AS other_path, b.feature_index AS other_feature_index, b.display_name AS other_display_name, "
+    "(least(a.east, b.east) - greatest(a.west, b.west)) * (least(a.north, b.north) - greatest(a.south, b.south)) "
+    "/ least((a.east - a.west) * (a.north - a.south), (b.east - b.west) * (b.north - b.south)) AS overlap_share "
+    "FROM boxes a JOIN boxes b ON (a.path, a.feature_index) < (b.path, b.feature_index) "
+    "AND a.west < b.east AND b.west < a.east AND a.south < b.north AND b.south < a.north",
+    features="SELECT path, CAST(unnest(range(len(fs))) AS INTEGER) AS feature_index, unnest(fs) AS f FROM ("
+    f"SELECT path, CAST(json_extract(content, '$.features') AS JSON[]) AS fs FROM ({_current('boundary_files', '.*[.]geojson')}))",
+    boxes="SELECT path, feature_index, f -> 'properties' ->> 'NAME_1' AS display_name, list_min(x) AS west, list_max(x) AS east, "
+    f"list_min(y) AS south, list_max(y) AS north FROM (SELECT *, {_OUTLINE.format(1)} AS x, {_OUTLINE.format(2)} AS y FROM features)",
+)
+
 STATE_TOTALS_AS_PUBLISHED = _with(
     "SELECT as_of, state, CAST(sum(transaction_count) AS BIGINT) AS total_transactions, sum(transaction_amount) AS total_amount, "
     "max(year) AS last_year, max(year * 4 + quarter - 1) % 4 + 1 AS last_quarter "
@@ -730,6 +743,7 @@ STATEMENTS = {
     "run_sql": STATE_TOTALS,
     "amount_trend_forecast": AMOUNT_TREND_FORECAST,
     "agg_trans_history": AGG_TRANS_HISTORY,
+    "overlapping_regions": OVERLAPPING_REGIONS,
     "first_published_growth": FIRST_PUBLISHED_GROWTH,
     "state_totals_as_published": STATE_TOTALS_AS_PUBLISHED,
     "refresh_transaction_dynamics": REFRESH_TRANSACTION_DYNAMICS,

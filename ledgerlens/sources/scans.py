@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.documents import (
@@ -79,6 +79,19 @@ def scan_tolerant(files_by_prefix: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _features(boundary_files: DataFrame, value) -> DataFrame:
+    """One row per feature of the current GeoJSON files with ``value`` of it; an unreadable file fails the job."""
+    files = current_versions(boundary_files.where(F.col("path").endswith(".geojson")))
+    parsed = files.select("path", "content", parse_document(F.col("content")).alias("_doc"))
+    problem = content_problem(F.col("content"), F.col("_doc"))
+    valid = parsed.select("path", checked(F.col("_doc"), problem, F.col("path")).alias("_doc"))
+    return valid.select("path", F.posexplode(F.transform(as_array(node(F.col("_doc"), "$.features")), value)).alias("feature_index", "_value"))
+
+
+def _display_name(feature: Column) -> Column:
+    return as_type(node(feature, "$.properties.NAME_1"), "string")
+
+
 def scan_region_features(boundary_files: DataFrame) -> DataFrame:
     """One row per feature of the current GeoJSON boundary files, with its display name.
 
@@ -86,11 +99,24 @@ def scan_region_features(boundary_files: DataFrame) -> DataFrame:
     ``display_name`` the feature's ``properties.NAME_1`` (NULL when absent
     or null). Geometry is never materialised. An unreadable file fails the job.
     """
-    files = current_versions(boundary_files.where(F.col("path").endswith(".geojson")))
-    parsed = files.select("path", "content", parse_document(F.col("content")).alias("_doc"))
-    problem = content_problem(F.col("content"), F.col("_doc"))
-    valid = parsed.select("path", checked(F.col("_doc"), problem, F.col("path")).alias("_doc"))
-    names = F.transform(
-        as_array(node(F.col("_doc"), "$.features")), lambda f: as_type(node(f, "$.properties.NAME_1"), "string")
+    return _features(boundary_files, _display_name).withColumnRenamed("_value", "display_name")
+
+
+def scan_region_boxes(boundary_files: DataFrame) -> DataFrame:
+    """Every boundary feature with the box around its outline: ``west``, ``south``, ``east`` and ``north``.
+
+    Features without coordinates have NULLs there.
+    """
+
+    def named_outline(feature: Column) -> Column:
+        # outlines nest their points to different depths, but a point always opens with two numbers
+        return F.struct(_display_name(feature).alias("display_name"), F.to_json(node(feature, "$.geometry.coordinates")).alias("outline"))
+
+    ends = []
+    for axis in (1, 2):
+        numbers = F.regexp_extract_all(F.col("_value.outline"), F.lit(r"\[([-+.\deE]+),([-+.\deE]+)"), F.lit(axis)).cast("array<double>")
+        ends.append((F.array_min(numbers), F.array_max(numbers)))
+    (west, east), (south, north) = ends
+    return _features(boundary_files, named_outline).select(
+        "path", "feature_index", "_value.display_name", west.alias("west"), south.alias("south"), east.alias("east"), north.alias("north")
     )
-    return valid.select("path", F.posexplode(names).alias("feature_index", "display_name"))
