@@ -50,9 +50,25 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all strings of ``length`` bytes: text index, first and last string start in the text, and both hashes."""
+def anchors(texts: pa.Array, length: int, most: int = HASHED_BYTES) -> tuple[np.ndarray, ...]:
+    """Anchors of all strings of ``length`` bytes: text index, first and last string start in the text, and both hashes.
+
+    A single text of more than ``most`` bytes is searched a window of string starts at a time. A window's edge can
+    cut a context in two; contexts of one anchor are compared string by string, so nothing is lost.
+    """
     data, bounds = text_bytes(texts)
+    if len(texts) > 1 or len(data) <= most:
+        return window_anchors(data, bounds, length)
+    found = []
+    for at in range(0, len(data), most):
+        part = data[at : at + most + length - 1]
+        text, first, last, *hashes = window_anchors(part, np.array([0, len(part)]), length)
+        found.append((text, first + at, last + at, *hashes))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def window_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The anchors of texts laid in a row, with ``bounds`` around each."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 5
     sums = running_hash(data)
@@ -60,7 +76,7 @@ def anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     grams = span_hash(sums, at, at + GRAM)
     mask = np.uint64((1 << PLACE_BITS) - 1)
     place = (sliding_minimum((grams & ~mask) | at.astype(np.uint64), length - GRAM + 1) & mask).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(place)]
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(place)]
     inside = np.flatnonzero(np.arange(len(place)) + length <= bounds[text + 1])
     if not len(inside):
         return (np.zeros(0, np.int64),) * 5
@@ -117,15 +133,13 @@ def runs(gram: np.ndarray, context: np.ndarray, start: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(gram[new]), pa.array(context[new]), pa.ListArray.from_arrays(bounds, stretches)], names=["gram", "context", "parts"])
 
 
-def removed(size: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of ``spans`` as maximal runs in order."""
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(spans):
-        if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return out
+def union(begin: np.ndarray, end: np.ndarray) -> tuple[list[int], list[int]]:
+    """Where the maximal runs that the spans cover begin and end, in order."""
+    order = np.argsort(begin)
+    begin, upto = begin[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(begin), bool)
+    new[1:] = begin[1:] > upto[:-1]
+    return begin[new].tolist(), upto[np.append(new[1:], True)[: len(new)]].tolist()
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -134,7 +148,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     def find(batches):
         for batch in batches:
             for part in slices(batch, HASHED_BYTES):
-                text, *columns = anchors(part["text"], length)
+                text, *columns = anchors(part["text"], length, HASHED_BYTES)
                 who = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(who), part["tie"].take(who), *map(pa.array, columns)], names=["id", "tie", "first", "last", "gram", "context"]
@@ -153,17 +167,19 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     def send(batches):
         held = []
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"].to_pylist()):
-                raw, rows = text.as_buffer().to_pybytes(), []
-                for w in wanted:
-                    (held if w["crowded"] else rows).append((w["gram"], w["context"], raw[w["first"] : w["last"] + length]))
-                    if len(held) == CUT_CONTEXTS:
-                        yield dealt_strings(held, length, parts)
-                        held = []
-                columns = list(zip(*rows)) or [()] * 3
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary())], names=["gram", "context", "bytes"]
-                )
+            for text, wanted in zip(batch["text"], batch["wanted"]):
+                raw = memoryview(text.as_buffer())
+                for at in range(0, len(wanted.values), CUT_CONTEXTS):
+                    rows = []
+                    for w in wanted.values.slice(at, CUT_CONTEXTS).to_pylist():
+                        (held if w["crowded"] else rows).append((w["gram"], w["context"], bytes(raw[w["first"] : w["last"] + length])))
+                        if len(held) == CUT_CONTEXTS:
+                            yield dealt_strings(held, length, parts)
+                            held = []
+                    columns = list(zip(*rows)) or [()] * 3
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary())], names=["gram", "context", "bytes"]
+                    )
         if held:
             yield dealt_strings(held, length, parts)
 
@@ -212,7 +228,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Bytes are those of the UTF-8 text; ``kept`` is binary, since a repeat may
     end inside a character. Matches lie within one document each, may overlap,
     and are judged on the texts as given. Null counts as empty. Rows that repeat a
-    document with its text are repeats of each other.
+    document with its text are repeats of each other. A text of any length is searched in
+    windows, so a task needs memory for a few copies of its longest text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(docs, length).select(F.col("id").alias("i"), F.col("tie").alias("t"), "spans")
@@ -220,11 +237,12 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     def drop(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-                raw = text.as_buffer().to_pybytes()
-                out = removed(len(raw), [(s["begin"], s["end"]) for s in spans or ()])
-                kept = b"".join(raw[a:b] for a, b in zip([0, *(e for _, e in out)], [*(b for b, _ in out), len(raw)]))
-                rows.append((len(raw), len(raw) - len(kept), len(out), hashlib.sha256(kept).hexdigest(), kept))
+            for text, spans in zip(batch["text"], batch["spans"]):
+                raw, begins, ends = memoryview(text.as_buffer()), [], []
+                if spans.is_valid:
+                    begins, ends = union(*(spans.values.field(c).to_numpy() for c in ("begin", "end")))
+                kept = b"".join(raw[a:b] for a, b in zip([0, *ends], [*begins, len(raw)]))
+                rows.append((len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest(), kept))
             sizes, gone, n, digest, kept = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(pa.array(c, pa.int64()) for c in (sizes, gone, n)), pa.array(digest, pa.string()), pa.array(kept, pa.binary())],

@@ -3,10 +3,12 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import chat_format, exact_dedup, mixing, near_dedup, packing, repeated_passages, token_store
@@ -122,6 +124,31 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_repeats_in_long_texts(spark, monkeypatch):
+    """Texts many times longer than a window, which repeat stretches of themselves and of each other across its edges."""
+    rng = np.random.default_rng(9)
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    long, shared = noise(30_000), noise(5_000)
+    made_up = [
+        (1, long, None), (2, noise(777) + long[2_000:9_000] + noise(50) + shared, None), (3, shared[:4_000] + noise(3_100) + shared[100:] + "é" * 900, None),
+        (4, "ab" * 6_000, None), (5, noise(2_999), None), (6, noise(3_000), None), (7, shared[:399], None), (8, "", None),
+    ]
+    monkeypatch.setattr(repeated_passages, "HASHED_BYTES", 3_000)
+    table = spark.createDataFrame(made_up, "doc_id long, text string, source string")
+    test_repeated_passages(table, made_up, table.limit(0))
+
+
+def test_memory_for_a_very_long_text():
+    text = pa.array([np.random.default_rng(1).integers(97, 123, 40_000_000, np.uint8).tobytes().decode()])
+    repeated_passages.anchors(text.slice(0, 0), 400)
+    tracemalloc.start()
+    _, first, last, *_ = repeated_passages.anchors(text, 400)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (first[0], last[-1]) == (0, 40_000_000 - 400) and (first[1:] == last[:-1] + 1).all()
+    assert most < 400_000_000
+
+
 def test_line_shared_by_many_documents(spark, monkeypatch):
     """A line with other text around it in each document, some of which share more: right results, and no task holds all its contexts."""
     rng, most = np.random.default_rng(5), 300_000
