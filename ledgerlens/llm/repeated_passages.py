@@ -31,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.encoding import slices
-from ledgerlens.llm.hashing import HASHED_BYTES, mix, running_hash, span_hash, text_bytes
+from ledgerlens.llm.hashing import mix, running_hash, span_hash, text_bytes
 from ledgerlens.llm.near_dedup import stored
 
 #: Bytes of an anchor, bits of the position in a packed minimum, context bytes sorted at a time.
-GRAM, PLACE_BITS, SORT_BYTES = 100, 28, 4_000_000
+GRAM, PLACE_BITS, SORT_BYTES = 100, 28, 1_500_000
+#: Text bytes searched for anchors at a time; the arrays for them take about a hundred times as much.
+WINDOW_BYTES = 500_000
 #: Contexts from which on an anchor is crowded, crowded contexts cut into strings at a time, their strings compared at a time.
 CROWD, CUT_CONTEXTS, PART_STRINGS = 500, 4_000, 100_000
 
@@ -50,7 +52,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(texts: pa.Array, length: int, most: int = HASHED_BYTES) -> tuple[np.ndarray, ...]:
+def anchors(texts: pa.Array, length: int, most: int = WINDOW_BYTES) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``length`` bytes: text index, first and last string start in the text, and both hashes.
 
     A single text of more than ``most`` bytes is searched a window of string starts at a time. A window's edge can
@@ -147,8 +149,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def find(batches):
         for batch in batches:
-            for part in slices(batch, HASHED_BYTES):
-                text, *columns = anchors(part["text"], length, HASHED_BYTES)
+            for part in slices(batch, WINDOW_BYTES):
+                text, *columns = anchors(part["text"], length, WINDOW_BYTES)
                 who = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(who), part["tie"].take(who), *map(pa.array, columns)], names=["id", "tie", "first", "last", "gram", "context"]

@@ -133,7 +133,7 @@ def test_repeats_in_long_texts(spark, monkeypatch):
         (1, long, None), (2, noise(777) + long[2_000:9_000] + noise(50) + shared, None), (3, shared[:4_000] + noise(3_100) + shared[100:] + "é" * 900, None),
         (4, "ab" * 6_000, None), (5, noise(2_999), None), (6, noise(3_000), None), (7, shared[:399], None), (8, "", None),
     ]
-    monkeypatch.setattr(repeated_passages, "HASHED_BYTES", 3_000)
+    monkeypatch.setattr(repeated_passages, "WINDOW_BYTES", 3_000)
     table = spark.createDataFrame(made_up, "doc_id long, text string, source string")
     test_repeated_passages(table, made_up, table.limit(0))
 
