@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,10 @@ def test_rare_words_keep_their_own_contexts(spark):
     scores = model.language_scores(docs, lambda i: i % 5 != 0).filter("not learned").agg(F.sum("score"), F.sum("n_tokens")).first()
     # 20 of 41 tokens can only be told by how often they occur, and the others follow from the word before
     assert scores[0] / scores[1] == pytest.approx(-20 * math.log10(400 * 41 / 20) / 41, abs=0.1)
+
+
+def test_large_rows_are_written_a_few_at_a_time(spark):
+    rows = spark.range(40, numPartitions=1).select("id", F.expr("randstr(2000000, 1)").alias("text"))
+    path = model.stored(rows, "large-rows", **model.LARGE_ROWS).inputFiles()[0]
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert groups.num_rows == 40 and max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 16
