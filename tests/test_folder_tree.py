@@ -34,3 +34,13 @@ def test_a_tree_becomes_a_delivery_log(spark, scratch):
 def test_a_tree_without_json_files_is_an_empty_log(spark, scratch):
     os.makedirs(f"{scratch}/none/deep")
     assert read_folder_tree(spark, f"{scratch}/none").count() == 0
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    for i in range(1500):
+        os.makedirs(f"{scratch}/many/{i % 12}", exist_ok=True)
+        with open(f"{scratch}/many/{i % 12}/{i}.json", "w") as f:
+            f.write(str(i))
+    log = read_folder_tree(spark, f"{scratch}/many")
+    assert log.rdd.getNumPartitions() <= 5 * spark.sparkContext.defaultParallelism
+    assert log.selectExpr("sum(int(content))").first()[0] == sum(range(1500))
