document_validation: check each document's rules once

Symptom: Validating and extracting 0.04 GB of landed files took 2826 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Judging 2,518 district documents took 6.7 CPU seconds, parsing them 0.4. The plan held the whole rule check once for every rule code it was compared with, and each check copied the document's list several times.
Fix: The reason is looked up by the rule code's position, so the check stands in the plan once. The check and the strict extractors read the list's entries in one typed read instead of copying them field by field.
Effect: at 1 GB of input CPU 1733 -> 469 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 9757 -> 1602 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.64 GB, longest task 145 -> 24 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1669 -> 448 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -51,11 +51,13 @@ def with_document(docs: DataFrame) -> DataFrame:
 
 
 def rule_reason(code: Column) -> Column:
-    """Map a rule code from :func:`first_metric_rule` to its reason text."""
-    expr = F.lit(None).cast("string")
-    for rule, reason in sorted(RULE_REASONS.items(), reverse=True):
-        expr = F.when(code == F.lit(rule), F.lit(reason)).otherwise(expr)
-    return expr
+    """Map a rule code from :func:`first_metric_rule` to its reason text.
+
+    Looked up by position, so that ``code`` is computed once. Spark would
+    check the whole document again for every rule it is compared with. Not
+    ``element_at``, which Spark takes to be never NULL here.
+    """
+    return F.try_element_at(F.array(*[F.lit(reason) for _, reason in sorted(RULE_REASONS.items())]), code)
 
 
 def first_metric_rule(doc: Column, list_key: str, metric_key: str) -> Column:
@@ -65,23 +67,20 @@ def first_metric_rule(doc: Column, list_key: str, metric_key: str) -> Column:
     have ``name`` and a non-empty ``<metric_key>`` list whose first element
     has ``count`` and ``amount``. Explicit JSON nulls satisfy a key.
     """
-    items = node(doc, f"$.data.{list_key}")
-    item_array = as_array(items)
+    entries = F.try_variant_get(doc, f"$.data.{list_key}", f"array<struct<name: variant, {metric_key}: variant>>")
 
     def entry_rule(e: Column) -> Column:
-        metrics = node(e, f"$.{metric_key}")
-        first = node(e, f"$.{metric_key}[0]")
+        metrics = e[metric_key]
+        complete = node(metrics, "$[0].count").isNotNull() & node(metrics, "$[0].amount").isNotNull()
         return (
-            F.when(node(e, "$.name").isNull() | metrics.isNull(), F.lit(3))
+            F.when(e["name"].isNull() | metrics.isNull(), F.lit(3))
+            .when(complete, F.lit(None))
             .when(F.size(as_array(metrics)) == 0, F.lit(4))
-            .when(node(first, "$.count").isNull() | node(first, "$.amount").isNull(), F.lit(5))
+            .otherwise(F.lit(5))
         )
 
-    return (
-        F.when(doc.isNull(), F.lit(1))
-        .when(is_null_or_absent(node(doc, "$.data")) | item_array.isNull(), F.lit(2))
-        .otherwise(F.array_min(F.transform(item_array, entry_rule)))
-    )
+    no_list = F.array(F.when(doc.isNull(), F.lit(1)).otherwise(F.lit(2)))
+    return F.array_min(F.coalesce(F.transform(entries, entry_rule), no_list))
 
 
 def _strict_first_metric(
@@ -96,15 +95,14 @@ def _strict_first_metric(
     parsed = with_document(docs)
     problem = rule_reason(first_metric_rule(F.col("doc"), list_key, metric_key))
     valid = parsed.select(*key_cols, checked(F.col("doc"), problem, F.col("path")).alias("doc"))
-    entries = valid.select(
-        *key_cols, F.explode(as_array(node(F.col("doc"), f"$.data.{list_key}"))).alias("e")
-    )
-    first = node(F.col("e"), f"$.{metric_key}[0]")
-    return entries.select(
+    entry_type = f"struct<name: string, {metric_key}: array<struct<count: bigint, amount: double>>>"
+    entries = F.try_variant_get(F.col("doc"), f"$.data.{list_key}", f"array<{entry_type}>")
+    first = F.get(F.col(f"e.{metric_key}"), F.lit(0))
+    return valid.select(*key_cols, F.explode(entries).alias("e")).select(
         *key_cols,
-        as_type(node(F.col("e"), "$.name"), "string").alias(name_col),
-        as_type(node(first, "$.count"), "bigint").alias(count_col),
-        as_type(node(first, "$.amount"), "double").alias(amount_col),
+        F.col("e.name").alias(name_col),
+        first["count"].alias(count_col),
+        first["amount"].alias(amount_col),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.documents import content_problem, parse_document
 from ledgerlens.operators import extract as ex
+from ledgerlens.plans import quality
 
 
 def rows(df):
@@ -70,6 +71,32 @@ def test_strict_extractor_fails_on_incomplete_documents(spark, doc):
         ex.extract_agg_trans(df).select("state").collect()
 
 
+def test_verdict_names_the_first_broken_rule(spark):
+    good = '{"name":"a","paymentInstruments":[{"count":null,"amount":2},{}]}'
+    unnamed = '{"paymentInstruments":[{"count":1,"amount":2}]}'
+    empty, null = '{"name":"a","paymentInstruments":[]}', '{"name":null,"paymentInstruments":null}'
+    lists = {
+        "": None,
+        good: None,
+        f"{good},{null}": "missing_key",
+        f"{null},{empty}": "empty_metric",
+        f"{empty},{unnamed}": "missing_key",
+        f"{empty},null": "missing_key",
+        f"{good},5": "missing_key",
+    }
+    cases = {f'{{"data":{{"transactionData":[{entries}]}}}}': reason for entries, reason in lists.items()}
+    cases |= {"null": "missing_list", '{"data":{"transactionData":{}}}': "missing_list", "": "invalid_json", "{} {}": "invalid_json"}
+    docs = docs_frame(spark, [("s", 2020, 1, text) for text in [*cases, None]])
+    found = quality.document_verdicts(docs, "transactionData", "paymentInstruments").select("content", "reason", "valid")
+    assert {r[0]: r[1:] for r in rows(found)} == {c: (why, why is None) for c, why in (cases | {None: "invalid_json"}).items()}
+
+
+def test_rules_are_checked_once_per_document(spark):
+    docs = docs_frame(spark, [("s", 2020, 1, "{}")])
+    verdicts = quality.document_verdicts(docs, "transactionData", "paymentInstruments")
+    assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("array_min(") == 1
+
+
 def test_empty_list_gives_no_rows(spark):
     df = docs_frame(spark, [("s", 2020, 1, '{"data":{"transactionData":[]}}')])
     assert rows(ex.extract_agg_trans(df)) == []
